@@ -74,7 +74,12 @@ def key_columns(value: Column | str) -> list[Column]:
     never scanned, so filters on the key run before any full split.
     """
     v = F.col(value) if isinstance(value, str) else value
-    prefix = split_fields(F.regexp_extract(v, _KEY_PREFIX, 1))
+    head = F.substring_index(v, ",", 4)
+    # Without a quote in the first four fields a plain split is exact; a
+    # quoted key field takes the quote-aware path.
+    prefix = F.when(~head.contains('"'), F.split(head, ",")).otherwise(
+        split_fields(F.regexp_extract(v, _KEY_PREFIX, 1))
+    )
     return [
         field(prefix, 2).alias("report_type"),
         field(prefix, 3).alias("report_subtype"),

@@ -123,15 +123,17 @@ def layouts(variant_rows: list) -> dict[Key, Layout]:
     return out
 
 
+def keys_filter(keys: list[Key]) -> Column:
+    """True for rows of any of the given report keys."""
+    cond = F.lit(False)
+    for t, s, ver in keys:
+        cond = cond | ((F.col("report_type") == t) & (F.col("report_subtype") == s) & (F.col("report_version") == ver))
+    return cond
+
+
 def collect_layouts(variants: DataFrame, keys: list[Key] | None = None) -> dict[Key, Layout]:
     """Collect the header variants (a few rows per key) and build layouts."""
-    v = variants
-    if keys is not None:
-        cond = None
-        for t, s, ver in keys:
-            c = (F.col("report_type") == t) & (F.col("report_subtype") == s) & (F.col("report_version") == ver)
-            cond = c if cond is None else cond | c
-        v = v.where(cond)
+    v = variants if keys is None else variants.where(keys_filter(keys))
     return layouts(v.select(*KEY, "column_headers", "n_rows").collect())
 
 
@@ -174,7 +176,7 @@ def list_reports(sections_counted: DataFrame) -> DataFrame:
 
 
 def register_report_views(
-    spark: SparkSession, rows_df: DataFrame, variants: DataFrame
+    spark: SparkSession, rows_df: DataFrame, variants: DataFrame, layout_map: dict[Key, Layout] | None = None
 ) -> DataFrame:
     """Register one temp view per report key; return the views and their sizes.
 
@@ -184,7 +186,8 @@ def register_report_views(
     ``-`` still register.  Returns ``view_name``, the key, ``n_columns`` and
     ``n_rows`` for every key, computed by Spark from the header variants.
     """
-    layout_map = collect_layouts(variants)
+    if layout_map is None:
+        layout_map = collect_layouts(variants)
     for key, layout in layout_map.items():
         view = rows_df.where(key_filter(*key)).select(*layout.columns())
         view.createOrReplaceTempView(quote_identifier(view_name(*key)))

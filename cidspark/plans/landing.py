@@ -48,7 +48,7 @@ class Landing:
         folder: str,
         mode: str = "drop",
         include_archives: bool = True,
-        materialize_archives: bool = True,
+        materialize_archives: bool = False,
     ):
         decode.check_mode(mode)
         self.spark = spark
@@ -56,6 +56,7 @@ class Landing:
         self.mode = mode
         self.include_archives = include_archives
         self.materialize_archives = materialize_archives
+        self._layouts: dict[Key, Layout] = {}
 
     # -- stored tables -------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -78,16 +79,33 @@ class Landing:
         return self.table("report_schema")
 
     # -- lines ---------------------------------------------------------
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan over all cores when it has fewer tasks than cores.
+
+        Used for archives, whose decompression runs in Python: a listing
+        stored in one row group would otherwise inflate every archive in a
+        single task.  A large listing already scans in many splits and is
+        left alone.  The check only lists files - it runs no job.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     @cached_property
     def plain_lines(self) -> DataFrame:
+        # Lines are decoded by several branches (headers, sections, data);
+        # reading the stored splits directly beats re-shuffling them.
         return lines_from_table(self.report_lines)
 
     @cached_property
     def zip_lines(self) -> DataFrame:
         """Lines of every readable archive member (marker rows for the rest)."""
-        lines = archive_lines(self.report_archives, mode="drop").select(*LINE_COLUMNS)
+        lines = archive_lines(self.spread(self.report_archives), mode="drop").select(*LINE_COLUMNS)
         if not self.materialize_archives:
-            return lines
+            # Decompress once per job; lost partitions are rebuilt from the
+            # archives themselves.
+            return lines.persist()
         path = fresh_dir(self.spark, "archive-lines")
         lines.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -136,16 +154,43 @@ class Landing:
 
     @cached_property
     def layouts(self) -> dict[Key, Layout]:
-        return reports.collect_layouts(self.variants)
+        """Layouts of every key (collects a few rows per key)."""
+        found = self._collect_layouts(None)
+        self._layouts.update(found)
+        return found
+
+    def _collect_layouts(self, keys: list[Key] | None) -> dict[Key, Layout]:
+        # Column lists come from the I records alone.  Only keys opened with
+        # more than one list need row counts to pick the majority list, and
+        # only their data rows are decoded for it.
+        opened = decode.sections(self.good).select(*decode.KEY, "column_headers").distinct()
+        if keys is not None:
+            opened = opened.where(reports.keys_filter(keys))
+        lists: dict[Key, list] = {}
+        for r in opened.collect():
+            lists.setdefault((r["report_type"], r["report_subtype"], r["report_version"]), []).append(r)
+        single = [
+            {**r.asDict(), "n_rows": 0} for k, rs in lists.items() if len(rs) == 1 for r in rs
+        ]
+        multi = [k for k, rs in lists.items() if len(rs) > 1]
+        counted = []
+        if multi:
+            counted = (
+                self.variants.where(reports.keys_filter(multi))
+                .select(*decode.KEY, "column_headers", "n_rows")
+                .collect()
+            )
+        return reports.layouts(single + [r.asDict() for r in counted])
 
     def layouts_for(self, keys: list[Key]) -> dict[Key, Layout]:
-        """Layouts of some keys only (cheaper than all when few are needed)."""
-        if "layouts" in self.__dict__:
-            return self.layouts
-        found = reports.collect_layouts(self.variants, keys)
-        if all(k in found for k in keys):
-            return found
-        return self.layouts
+        """Layouts of the given keys, collected once per key and kept."""
+        missing = [k for k in keys if k not in self._layouts]
+        if missing:
+            found = self._collect_layouts(missing)
+            self._layouts.update(found)
+            if any(k not in found for k in missing):
+                return {**self.layouts, **self._layouts}
+        return dict(self._layouts)
 
     def report(
         self, report_type: str, report_subtype: str, report_version: int, keep=()

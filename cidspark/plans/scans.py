@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cidspark.functions.text import field, publish_timestamp
 from cidspark.operators import chunks as chunk_ops
 from cidspark.operators import decode, files as file_ops, reports
 from cidspark.plans.landing import Landing
@@ -159,13 +158,16 @@ def extract_report(
 
 def list_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct report keys with the number of files opening them."""
-    return reports.list_reports(Landing(spark, folder).sections_counted)
+    opened = decode.sections(Landing(spark, folder).good).select(
+        F.col("file_path").alias("original_filename"), *decode.KEY
+    )
+    return reports.list_reports(opened)
 
 
 def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register a view per report key and list the views with their sizes."""
     landing = Landing(spark, folder)
-    return reports.register_report_views(spark, landing.rows, landing.variants)
+    return reports.register_report_views(spark, landing.rows, landing.variants, landing.layouts)
 
 
 def sql_over_report_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,7 +214,30 @@ def data_lines(good: DataFrame) -> DataFrame:
     )
 
 
-def rows(lines: DataFrame, mode: str = "strict") -> DataFrame:
+def section_meta(good: DataFrame) -> DataFrame:
+    """Every section with its file's header columns: one row per ``I`` record."""
+    return sections(good).join(
+        files(good).drop("source"), F.col("file_path") == F.col("original_filename"), "left"
+    ).drop("original_filename", "source")
+
+
+# Largest measured size of the section table that is broadcast to every task.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def meta_bytes(meta: DataFrame) -> int:
+    """An upper bound on the in-memory size of a section table (runs one job)."""
+    width = F.length(F.concat_ws(",", "column_headers")) + F.length("file_path") + F.lit(256)
+    (row,) = meta.agg(F.coalesce(F.sum(width), F.lit(0)).alias("b")).collect()
+    return int(row["b"])
+
+
+def rows(
+    lines: DataFrame,
+    mode: str = "strict",
+    meta: DataFrame | None = None,
+    broadcast_meta: bool = False,
+) -> DataFrame:
     """Decode ``lines`` into one row per ``D`` record.
 
     Columns: the fourteen scan columns (see :data:`SCAN_COLUMNS`) plus
@@ -222,14 +245,19 @@ def rows(lines: DataFrame, mode: str = "strict") -> DataFrame:
     Filters on the report key or on header columns placed on the result are
     pushed by Catalyst below the join; filters on the key are applied before
     any line is split.
+
+    ``meta`` may pass a prepared :func:`section_meta` table (for example one
+    already persisted).  ``broadcast_meta=True`` broadcasts it; callers set
+    it only after measuring the table (see :func:`meta_bytes`), so the data
+    lines are then decoded in the scan's own tasks without any shuffle.
+    Otherwise adaptive execution chooses the join from measured sizes.
     """
     check_mode(mode)
     good = good_lines(lines, mode)
-    meta = sections(good).join(
-        files(good).drop("source"), F.col("file_path") == F.col("original_filename"), "left"
-    ).drop("original_filename", "source")
+    if meta is None:
+        meta = section_meta(good)
     d = data_lines(good).alias("d")
-    m = meta.alias("m")
+    m = (F.broadcast(meta) if broadcast_meta else meta).alias("m")
     cond = (
         (F.col("d.file_path") == F.col("m.file_path"))
         & (F.col("d.report_type") == F.col("m.report_type"))
@@ -270,14 +298,17 @@ def scan(rows_df: DataFrame) -> DataFrame:
     return rows_df.select(*SCAN_COLUMNS)
 
 
-def sections_with_counts(lines: DataFrame, rows_df: DataFrame, mode: str = "strict") -> DataFrame:
+def sections_with_counts(
+    lines: DataFrame, rows_df: DataFrame, mode: str = "strict", meta: DataFrame | None = None
+) -> DataFrame:
     """One row per file, report key and distinct column list, with its row count.
 
     Sections whose ``I`` record has no kept ``D`` record are included with
     ``n_rows = 0``; a key re-opened with identical columns is one section.
     """
-    good = good_lines(lines, mode)
-    opened = sections(good).select(
+    if meta is None:
+        meta = sections(good_lines(lines, mode))
+    opened = meta.select(
         F.col("file_path").alias("original_filename"), *KEY, "column_headers"
     ).distinct()
     counted = rows_df.groupBy("original_filename", *KEY, "column_headers").agg(

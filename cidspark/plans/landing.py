@@ -134,10 +134,24 @@ class Landing:
     def good(self) -> DataFrame:
         return decode.good_lines(self.lines, self.mode)
 
+    @cached_property
+    def meta(self) -> DataFrame:
+        """Sections with header columns, persisted once per job and measured.
+
+        One row per ``I`` record.  Its measured size decides whether the
+        data lines join it by broadcast (no shuffle of the data) or by a
+        shuffle join with skew handling.
+        """
+        meta = decode.section_meta(self.good).persist()
+        self.meta_size = decode.meta_bytes(meta)
+        return meta
+
     @cached_property
     def rows(self) -> DataFrame:
         """Decoded data rows: scan columns plus ``line_no`` and ``source``."""
-        return decode.rows(self.lines, self.mode)
+        meta = self.meta
+        small = self.meta_size <= decode.BROADCAST_BYTES
+        return decode.rows(self.lines, self.mode, meta=meta, broadcast_meta=small)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -146,7 +160,7 @@ class Landing:
 
     @cached_property
     def sections_counted(self) -> DataFrame:
-        return decode.sections_with_counts(self.lines, self.rows, self.mode)
+        return decode.sections_with_counts(self.lines, self.rows, self.mode, meta=self.meta)
 
     @cached_property
     def variants(self) -> DataFrame:
@@ -163,7 +177,7 @@ class Landing:
         # Column lists come from the I records alone.  Only keys opened with
         # more than one list need row counts to pick the majority list, and
         # only their data rows are decoded for it.
-        opened = decode.sections(self.good).select(*decode.KEY, "column_headers").distinct()
+        opened = self.meta.select(*decode.KEY, "column_headers").distinct()
         if keys is not None:
             opened = opened.where(reports.keys_filter(keys))
         lists: dict[Key, list] = {}

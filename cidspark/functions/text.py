@@ -95,16 +95,29 @@ def fields_from(fields: Column | str, i: int) -> Column:
     return F.slice(_col(fields), F.lit(i), F.lit(1 << 30))
 
 
+def _whole(text: Column, pattern: str) -> Column:
+    """``text`` when it matches ``pattern`` entirely, else ``''``.
+
+    One reference to ``text`` keeps the expression small however deeply
+    conversions are nested.
+    """
+    return F.regexp_extract(text, "^(" + pattern + ")$", 1)
+
+
+_INT = r"[+-]?[0-9]{1,10}"
+_LONG = r"[+-]?[0-9]{1,19}"
+_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_TIME = r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
 def to_int_strict(text: Column | str) -> Column:
     """Integer value of ``text`` (optional sign, digits only); NULL otherwise."""
-    t = _col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,10}$"), t.try_cast("int"))
+    return _whole(_col(text), _INT).try_cast("int")
 
 
 def to_bigint_strict(text: Column | str) -> Column:
     """Long value of ``text`` (optional sign, digits only); NULL otherwise."""
-    t = _col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,19}$"), t.try_cast("bigint"))
+    return _whole(_col(text), _LONG).try_cast("bigint")
 
 
 def publish_timestamp(date_text: Column | str, time_text: Column | str) -> Column:
@@ -112,25 +125,13 @@ def publish_timestamp(date_text: Column | str, time_text: Column | str) -> Colum
 
     Any invalid or missing part, or extra text, gives NULL and never raises.
     """
-    d, t = _col(date_text), _col(time_text)
-    joined = F.concat(d, F.lit(" "), t)
-    strict = joined.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    return F.when(strict, F.try_to_timestamp(joined, F.lit(PUBLISH_PATTERN)))
+    joined = F.concat(_col(date_text), F.lit(" "), _col(time_text))
+    return F.try_to_timestamp(_whole(joined, _TIME), F.lit(PUBLISH_PATTERN))
 
 
 def strip_quotes(value: Column | str) -> Column:
     """Remove one enclosing pair of double quotes; other text is kept."""
-    v = _col(value)
-    return F.when(
-        (F.length(v) >= 2) & v.startswith('"') & v.endswith('"'),
-        F.substring(v, 2, F.greatest(F.length(v) - 2, F.lit(0))),
-    ).otherwise(v)
-
-
-def clean_text(value: Column | str) -> Column:
-    """Unquote, trim surrounding blanks and undo doubled quotes."""
-    inner = F.trim(strip_quotes(F.trim(_col(value))))
-    return F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.regexp_replace(_col(value), r'(?s)^"(.*)"$', "$1")
 
 
 def clean_scalar(value: Column | str) -> Column:
@@ -138,18 +139,19 @@ def clean_scalar(value: Column | str) -> Column:
     return F.trim(strip_quotes(F.trim(_col(value))))
 
 
+def clean_text(value: Column | str) -> Column:
+    """Unquote, trim surrounding blanks and undo doubled quotes."""
+    return F.replace(clean_scalar(value), F.lit('""'), F.lit('"'))
+
+
 def to_report_timestamp(value: Column | str) -> Column:
     """Read a report time such as ``"2024/01/18 10:20:00"``; NULL if invalid."""
-    s = clean_scalar(value)
-    ok = s.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    return F.when(ok, F.try_to_timestamp(s, F.lit(PUBLISH_PATTERN)))
+    return F.try_to_timestamp(_whole(clean_scalar(value), _TIME), F.lit(PUBLISH_PATTERN))
 
 
 def to_double(value: Column | str) -> Column:
     """Read a decimal number kept as text; NULL when it is not one."""
-    s = clean_scalar(value)
-    ok = s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    return F.when(ok, s.try_cast("double"))
+    return _whole(clean_scalar(value), _DECIMAL).try_cast("double")
 
 
 def to_long(value: Column | str) -> Column:

@@ -5,9 +5,9 @@ several files.  The current row of a key is the one from the file with the
 greatest publish time (NULL lowest), then the greatest ``id1``, then the
 latest line of that file; identical copies collapse to one.
 
-The choice is an aggregate - ``max_by`` over the ordering columns - so Spark
-combines candidates map-side before the shuffle and no key's rows are ever
-sorted or gathered in one place.
+The choice is a ``row_number`` over the primary key: rows are shuffled by
+key (a key holds a handful of copies, so there is no hot group) and ranked
+by the ordering columns.
 
 :func:`merge_current` keeps a current table on storage: each merge reads the
 latest version, combines it with new rows and writes the next version, so
@@ -20,36 +20,39 @@ from __future__ import annotations
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER = ["publish_datetime", "id1", "line_no", "original_filename"]
 
 
+def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Keep, per ``key`` value, the row greatest by ``order`` (NULL lowest).
+
+    A ``row_number`` over the key: rows are shuffled by key - groups hold a
+    few re-sent copies, so no task receives a hot group - and the stage that
+    decodes the rows stays inside whole-stage code generation, which a
+    sort-based ``max_by`` over structs would break.
+    """
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in key]).orderBy(
+        *[F.col(f"`{c}`").desc_nulls_last() for c in order]
+    )
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def current_rows(rows_df: DataFrame, key: list[str], order: list[str] = ORDER) -> DataFrame:
-    """One row per ``key`` value: the row with the greatest ``order`` struct.
+    """One row per ``key`` value: the row with the greatest ``order``.
 
-    Rows with a NULL in any key column are dropped.  All non-key columns
-    (ordering columns included) are kept.
+    Rows with a NULL in any key column are dropped.  Ties on ``order`` are
+    broken by the remaining columns, so identical copies collapse to one and
+    the choice never depends on task layout.
     """
     payload = [c for c in rows_df.columns if c not in key]
-    not_null = None
+    not_null = F.lit(True)
     for k in key:
-        c = F.col(f"`{k}`").isNotNull()
-        not_null = c if not_null is None else not_null & c
-    best = (
-        rows_df.where(not_null)
-        .groupBy(*[F.col(f"`{k}`") for k in key])
-        .agg(
-            F.max_by(
-                F.struct(*[F.col(f"`{c}`") for c in payload]),
-                F.struct(*[F.col(f"`{c}`") for c in order], *[F.col(f"`{c}`") for c in payload if c not in order]),
-            ).alias("_best")
-        )
-    )
-    return best.select(*[F.col(f"`{k}`") for k in key], *[F.col("_best")[c].alias(c) for c in payload]).select(
-        *[F.col(f"`{c}`") for c in rows_df.columns]
-    )
+        not_null = not_null & F.col(f"`{k}`").isNotNull()
+    tie = [c for c in payload if c not in order and dict(rows_df.dtypes)[c] != "array<string>"]
+    return latest_per_key(rows_df.where(not_null), key, [*order, *tie])
 
 
 def merge_current(

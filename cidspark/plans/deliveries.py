@@ -132,11 +132,7 @@ def unregistered_units(spark: SparkSession, folder: str) -> DataFrame:
 def _latest_notices(landing: Landing) -> DataFrame:
     rep = landing.report(*cr.NOTICE, keep=cr.META)
     rep = rep.withColumn("noticeid", to_long("NOTICEID")).where(F.col("noticeid").isNotNull())
-    payload = [c for c in rep.columns if c not in ("noticeid",)]
-    best = rep.groupBy("noticeid").agg(
-        F.max_by(F.struct(*[F.col(f"`{c}`") for c in payload]), F.struct("publish_datetime", "id1", "line_no", "original_filename")).alias("b")
-    )
-    return best.select("noticeid", *[F.col("b")[c].alias(c) for c in payload])
+    return current.latest_per_key(rep, ["noticeid"], ["publish_datetime", "id1", "line_no", "original_filename"])
 
 
 def _unquote_undouble(c):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cidspark.functions.text import clean_text, strip_quotes, to_long, to_report_timestamp
+from cidspark.operators.current import latest_per_key
 from cidspark.plans import current_reports as cr
 from cidspark.plans.landing import Landing
 
@@ -148,8 +149,10 @@ def offered_vs_dispatched(spark: SparkSession, folder: str) -> DataFrame:
     landing = Landing(spark, folder)
     bids = cr.typed_report(landing, cr.BID_PER).where(F.col("bidtype") == "ENERGY")
     bids = bids.where(F.col("duid").isNotNull() & F.col("interval_datetime").isNotNull())
-    latest = bids.groupBy("duid", "interval_datetime").agg(
-        F.max_by("maxavail", F.struct("offerdatetime", "maxavail")).alias("maxavail")
+    latest = latest_per_key(
+        bids.select("duid", "interval_datetime", "offerdatetime", "maxavail"),
+        ["duid", "interval_datetime"],
+        ["offerdatetime", "maxavail"],
     )
     offers = latest.groupBy("duid", F.to_date("interval_datetime").alias("day")).agg(
         F.avg("maxavail").alias("offered_mw_avg")
@@ -374,14 +377,14 @@ def unit_detail_versions(landing: Landing) -> DataFrame:
         "line_no",
         "original_filename",
     ).where(F.col("duid").isNotNull() & F.col("effectivedate").isNotNull() & F.col("versionno").isNotNull())
-    payload = ["region_id", "participant_id", "schedule_type", "start_type", "_tlf", "versionno"]
-    best = rows.groupBy("duid", "effectivedate").agg(
-        F.max_by(
-            F.struct(*payload),
-            F.struct("versionno", "publish_datetime", "id1", "line_no", "original_filename"),
-        ).alias("b")
+    best = latest_per_key(
+        rows,
+        ["duid", "effectivedate"],
+        ["versionno", "publish_datetime", "id1", "line_no", "original_filename"],
+    )
+    return best.select(
+        "duid", "effectivedate", "region_id", "participant_id", "schedule_type", "start_type", "_tlf", "versionno"
     )
-    return best.select("duid", "effectivedate", *[F.col("b")[c].alias(c) for c in payload])
 
 
 def unit_history(landing: Landing) -> DataFrame:

@@ -82,11 +82,10 @@ class Landing:
     def spread(self, df: DataFrame) -> DataFrame:
         """Spread a scan over all cores when it has fewer tasks than cores.
 
-        Used for archives, whose decompression runs in Python, and for the
-        data lines: a table stored in a few row groups would otherwise do
-        that work in a few tasks.  A large table already scans in many
-        splits and is left alone.  The check only lists files - it runs no
-        job.
+        Used for archives, whose decompression runs in Python: a listing
+        stored in one row group would otherwise inflate every archive in a
+        single task.  A large listing already scans in many splits and is
+        left alone.  The check only lists files - it runs no job.
         """
         cores = self.spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
@@ -152,10 +151,11 @@ class Landing:
         """The lines the data records are decoded from.
 
         Sections and headers come from the persisted :attr:`meta`, so this is
-        the only branch that splits every line; when the stored table scans
-        in fewer tasks than there are cores, its lines are spread first.
+        the only branch that splits every line.  It reads the stored splits
+        directly: re-shuffling lines to add tasks cost more than it saved
+        even on a table stored in two row groups.
         """
-        plain = self.spread(self.plain_lines)
+        plain = self.plain_lines
         if not self.include_archives:
             return plain
         return plain.unionByName(self.lines.where(F.col("source") == "zip"))

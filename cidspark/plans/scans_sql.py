@@ -112,3 +112,83 @@ SCAN_GLOB_SQL = SCAN_CSV_SQL.replace(
     "WHERE NOT is_dir AND regexp_matches(path, '^/landing/market/dispatch/2024/[^/]*/[^/]*\\.CSV$'))",
 )
 SCAN_GLOB_SQL = f"SELECT original_filename, count(*) AS n_rows FROM ({SCAN_GLOB_SQL}) GROUP BY 1"
+
+PUBLISH_TIMESTAMP_SQL = f"""
+WITH {_SPLIT}
+SELECT file_path AS original_filename, f[6] AS publish_date, f[7] AS publish_time,
+       CASE WHEN regexp_matches(f[6] || ' ' || f[7],
+                                '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+            THEN try_strptime(f[6] || ' ' || f[7], '%Y/%m/%d %H:%M:%S') END AS publish_datetime
+FROM split_lines
+WHERE line_no = 1 AND value LIKE 'C,%' AND coalesce(f[2], '') <> '"END OF REPORT"'
+"""
+
+LATEST_INTERVAL_REVISION_SQL = f"""
+WITH {_SPLIT},
+hdr AS (
+    SELECT file_path, f[3] AS report_id, coalesce(f[8], '') AS id1,
+           CASE WHEN regexp_matches(f[6] || ' ' || f[7],
+                                    '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+                THEN try_strptime(f[6] || ' ' || f[7], '%Y/%m/%d %H:%M:%S') END AS publish_datetime
+    FROM split_lines
+    WHERE line_no = 1 AND value LIKE 'C,%' AND coalesce(f[2], '') <> '"END OF REPORT"'
+)
+SELECT report_id, publish_datetime,
+       min(file_path) FILTER (WHERE id1 = top) AS chosen_file,
+       count(*) AS n_files, count(DISTINCT id1) AS n_distinct_ids
+FROM (SELECT *, max(id1) OVER (PARTITION BY report_id, publish_datetime) AS top FROM hdr)
+WHERE publish_datetime IS NOT NULL
+GROUP BY report_id, publish_datetime
+"""
+
+LANDING_LISTING_AUDIT_SQL = r"""
+WITH named AS (
+    SELECT path, length, is_dir, regexp_extract(path, '[^/]*$') AS name FROM landing_files
+)
+SELECT path,
+       CASE
+         WHEN is_dir THEN 'directory'
+         WHEN name LIKE '\_%' ESCAPE '\' OR name LIKE '.%' THEN 'hidden'
+         WHEN name LIKE '%.tmp' THEN 'partial'
+         WHEN length = 0 THEN 'empty'
+         WHEN name LIKE '%.zip' THEN 'zip'
+         WHEN lower(name) LIKE '%.zip' THEN 'zip_wrong_case'
+         WHEN name LIKE '%.CSV' THEN 'report'
+         WHEN lower(name) LIKE '%.csv' THEN 'report_other_case'
+         ELSE 'other'
+       END AS kind,
+       path IN (SELECT file_path FROM report_lines) AS has_lines
+FROM named
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH {_SPLIT},
+marked AS (
+    SELECT l.file_path, l.line_no, l.value,
+           CASE
+             WHEN l.value = '' THEN 'blank'
+             WHEN (length(l.value) - length(replace(l.value, '"', ''))) % 2 = 1 THEN 'unbalanced_quote'
+             WHEN split_part(l.value, ',', 1) NOT IN ('C', 'I', 'D') THEN 'unknown_tag'
+             WHEN split_part(l.value, ',', 1) = 'C' AND l.line_no <> 1
+                  AND coalesce(s.f[2], '') <> '"END OF REPORT"' THEN 'comment'
+           END AS reason
+    FROM report_lines l LEFT JOIN split_lines s USING (file_path, line_no)
+),
+opened AS (
+    SELECT file_path, line_no, f[2] AS rt, f[3] AS rs,
+           CASE WHEN regexp_matches(f[4], '^[+-]?[0-9]{{1,10}}$') THEN TRY_CAST(f[4] AS INTEGER) END AS rv
+    FROM split_lines WHERE split_part(value, ',', 1) = 'I'
+),
+data AS (
+    SELECT file_path, line_no, value, f[2] AS rt, f[3] AS rs,
+           CASE WHEN regexp_matches(f[4], '^[+-]?[0-9]{{1,10}}$') THEN TRY_CAST(f[4] AS INTEGER) END AS rv
+    FROM split_lines WHERE split_part(value, ',', 1) = 'D'
+)
+SELECT file_path, line_no, reason, value FROM marked WHERE reason IS NOT NULL
+UNION ALL
+SELECT d.file_path, d.line_no, 'orphan', d.value FROM data d
+WHERE NOT EXISTS (
+    SELECT 1 FROM opened o
+    WHERE o.file_path = d.file_path AND o.rt = d.rt AND o.rs = d.rs AND o.rv = d.rv AND o.line_no < d.line_no
+)
+"""

@@ -234,3 +234,39 @@ def test_results_do_not_depend_on_split_size(spark, sf001):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert base == again
+
+
+def test_line_numbers_survive_many_splits(spark):
+    # A made-up file large enough to be read by several tasks.
+    root = tempfile.mkdtemp(prefix="cid-split-")
+    body = ["C,S,R,F,T,2024/01/01,00:00:00,1,2,3", "I,K,A,1,N,PAD"]
+    body += [f"D,K,A,1,{i},{'x' * 50}" for i in range(1, 20001)]
+    with open(os.path.join(root, "BIG.CSV"), "w", newline="") as fh:
+        fh.write("\r\n".join(body) + "\r\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        lines = read_text_lines(spark, os.path.join(root, "BIG.CSV"))
+        bad = lines.where(
+            (F.col("line_no") > 2) & (F.col("value") != F.concat(F.lit("D,K,A,1,"), (F.col("line_no") - 2).cast("string"), F.lit("," + "x" * 50)))
+        ).count()
+        assert lines.count() == len(body) and bad == 0
+        assert lines.agg(F.min("line_no"), F.max("line_no")).first() == (1, len(body))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_text_file_stream_ingests_whole_files(spark):
+    from cidspark.streaming import jobs
+    from cidspark.streaming.landing import text_file_stream
+
+    root = tempfile.mkdtemp(prefix="cid-stream-")
+    src = os.path.join(root, "in")
+    os.makedirs(src)
+    for n in range(3):
+        with open(os.path.join(src, f"F{n}.CSV"), "w", newline="") as fh:
+            fh.write("\r\n".join(EDGE) + "\r\n")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    jobs.ingest(text_file_stream(spark, src + "/*.CSV", files_per_batch=2), out, ckpt)
+    got = {(r.report_subtype, r.report_version): (r.n_rows, r.n_files) for r in jobs.ingest_summary(spark, out).collect()}
+    assert got == {("UNIT", 1): (9, 3), ("UNIT", 2): (3, 3)}

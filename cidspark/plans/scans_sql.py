@@ -192,3 +192,60 @@ WHERE NOT EXISTS (
     WHERE o.file_path = d.file_path AND o.rt = d.rt AND o.rs = d.rs AND o.rv = d.rv AND o.line_no < d.line_no
 )
 """
+
+# Decoded plain rows with their line numbers (the scan plus line_no).
+_SCAN_ROWS = SCAN_CSV_SQL.replace("s.column_headers, d.f[5:] AS datarow", "s.column_headers, d.f[5:] AS datarow, d.line_no")
+
+# Current DISPATCH PRICE 4 rows: per primary key, the row of the latest
+# published file, then the greatest first id, then the latest line.
+UPSERT_CURRENT_PRICE_SQL = f"""
+WITH scanned AS ({_SCAN_ROWS}),
+p AS (
+    -- Each value is taken by its column name in the row's own header.
+    SELECT datarow[list_position(column_headers, 'SETTLEMENTDATE')] AS SETTLEMENTDATE,
+           datarow[list_position(column_headers, 'RUNNO')] AS RUNNO,
+           datarow[list_position(column_headers, 'REGIONID')] AS REGIONID,
+           datarow[list_position(column_headers, 'DISPATCHINTERVAL')] AS DISPATCHINTERVAL,
+           datarow[list_position(column_headers, 'INTERVENTION')] AS INTERVENTION,
+           datarow[list_position(column_headers, 'RRP')] AS RRP,
+           datarow[list_position(column_headers, 'EEP')] AS EEP,
+           datarow[list_position(column_headers, 'ROP')] AS ROP,
+           datarow[list_position(column_headers, 'APCFLAG')] AS APCFLAG,
+           datarow[list_position(column_headers, 'MARKETSUSPENDEDFLAG')] AS MARKETSUSPENDEDFLAG,
+           datarow[list_position(column_headers, 'LASTCHANGED')] AS LASTCHANGED,
+           datarow[list_position(column_headers, 'PRICE_STATUS')] AS PRICE_STATUS,
+           publish_datetime, id1, line_no, original_filename
+    FROM scanned
+    WHERE report_type = 'DISPATCH' AND report_subtype = 'PRICE' AND report_version = 4
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY SETTLEMENTDATE, RUNNO, REGIONID, INTERVENTION
+        ORDER BY publish_datetime DESC NULLS LAST, id1 DESC, line_no DESC, original_filename DESC) AS rn
+    FROM p
+    WHERE SETTLEMENTDATE IS NOT NULL AND RUNNO IS NOT NULL AND REGIONID IS NOT NULL AND INTERVENTION IS NOT NULL
+)
+SELECT SETTLEMENTDATE, RUNNO, REGIONID, DISPATCHINTERVAL, INTERVENTION, RRP, EEP, ROP, APCFLAG,
+       MARKETSUSPENDEDFLAG, LASTCHANGED, PRICE_STATUS
+FROM ranked WHERE rn = 1
+"""
+
+# Unquote and trim as the typed columns do.
+_CLEAN = "trim(regexp_replace(trim({c}), '^\"(.*)\"$', '\\1', 's'))"
+
+REGION_PRICE_DAILY_SQL = f"""
+WITH cur AS ({UPSERT_CURRENT_PRICE_SQL}),
+typed AS (
+    SELECT replace({_CLEAN.format(c="REGIONID")}, '""', '"') AS regionid,
+           try_strptime(CASE WHEN regexp_matches({_CLEAN.format(c="SETTLEMENTDATE")},
+                        '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+                        THEN {_CLEAN.format(c="SETTLEMENTDATE")} END, '%Y/%m/%d %H:%M:%S') AS ts,
+           CASE WHEN regexp_matches({_CLEAN.format(c="RRP")}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                THEN TRY_CAST({_CLEAN.format(c="RRP")} AS DOUBLE) END AS rrp
+    FROM cur
+)
+SELECT regionid, CAST(ts AS DATE) AS day, count(*) AS n_intervals, avg(rrp) AS avg_rrp,
+       min(rrp) AS min_rrp, max(rrp) AS max_rrp
+FROM typed WHERE ts IS NOT NULL AND rrp IS NOT NULL
+GROUP BY 1, 2
+"""

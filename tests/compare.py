@@ -20,9 +20,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.8g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.8g}")
     return v
 
 

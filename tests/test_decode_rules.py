@@ -270,3 +270,17 @@ def test_text_file_stream_ingests_whole_files(spark):
     jobs.ingest(text_file_stream(spark, src + "/*.CSV", files_per_batch=2), out, ckpt)
     got = {(r.report_subtype, r.report_version): (r.n_rows, r.n_files) for r in jobs.ingest_summary(spark, out).collect()}
     assert got == {("UNIT", 1): (9, 3), ("UNIT", 2): (3, 3)}
+
+
+def test_archives_opened_by_path_on_executors(spark):
+    from cidspark.sources.archives import list_archives
+
+    root = tempfile.mkdtemp(prefix="cid-zip-")
+    body = "\r\n".join(EDGE) + "\r\n"
+    with open(os.path.join(root, "REP_9.zip"), "wb") as fh:
+        fh.write(_zip_bytes({"REP_9.CSV": body, "notes.txt": "x"}))
+    listed = list_archives(spark, os.path.join(root, "*.zip"))
+    assert "content" not in listed.columns
+    rows = decode.rows(archive_lines(listed, "drop"), "drop")
+    assert rows.count() == 4
+    assert {r.original_filename for r in rows.collect()} == {os.path.join(root, "REP_9.zip")}

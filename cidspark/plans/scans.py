@@ -285,8 +285,11 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def scan_where_files(landing: Landing, predicate) -> DataFrame:
     """Rows of the files whose header satisfies ``predicate``; other files are
     dropped right after their header line is read."""
-    lines = file_ops.keep_files(landing.lines, landing.files, predicate)
-    return decode.scan(decode.rows(lines, landing.mode)).where(predicate)
+    keep = landing.files.where(predicate).select(F.col("original_filename").alias("_keep"))
+    lines = landing.data_source.join(keep, F.col("file_path") == F.col("_keep"), "left_semi")
+    meta = landing.meta.join(keep, F.col("file_path") == F.col("_keep"), "left_semi")
+    small = landing.meta_size <= decode.BROADCAST_BYTES
+    return decode.scan(decode.rows(lines, landing.mode, meta=meta, broadcast_meta=small)).where(predicate)
 
 
 def filter_file_eq(spark: SparkSession, folder: str, column: str = "report_id", value: str = "DISPATCHIS") -> DataFrame:

@@ -284,3 +284,25 @@ def test_archives_opened_by_path_on_executors(spark):
     rows = decode.rows(archive_lines(listed, "drop"), "drop")
     assert rows.count() == 4
     assert {r.original_filename for r in rows.collect()} == {os.path.join(root, "REP_9.zip")}
+
+
+def test_report_files_api_over_storage(spark):
+    from cidspark import api
+
+    root = tempfile.mkdtemp(prefix="cid-api-")
+    body = "\r\n".join(EDGE) + "\r\n"
+    with open(os.path.join(root, "A.CSV"), "w", newline="") as fh:
+        fh.write(body)
+    with open(os.path.join(root, "B.zip"), "wb") as fh:
+        fh.write(_zip_bytes({"B.CSV": body}))
+    files = api.ReportFiles(spark, plain=os.path.join(root, "*.CSV"), archives=os.path.join(root, "*.zip"))
+    assert files.rows().count() == 8
+    assert files.rows(where=F.col("report_id") == "NOPE").count() == 0
+    unit1 = api.get_report(files, "PLANT", "UNIT", 1)
+    assert unit1.columns == ["ID", "NOTE", "MW", "UPDATED"] and unit1.count() == 6
+    views = {r.view_name: (r.n_rows, r.n_columns) for r in api.register_all_reports(files).collect()}
+    assert views == {"PLANT_UNIT_1": (6, 4), "PLANT_UNIT_2": (2, 2), "PLANT_OUTAGE_1": (0, 1)}
+    assert spark.sql("SELECT count(*) AS n FROM plant_unit_1").first().n == 6
+    ch = files.chunks(max_rows=2, min_split_bytes=1)
+    assert ch.select(F.sum(F.size("data"))).first()[0] == 8
+    assert {r.n_files for r in api.list_reports(files).collect()} == {2}

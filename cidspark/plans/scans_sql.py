@@ -249,3 +249,81 @@ SELECT regionid, CAST(ts AS DATE) AS day, count(*) AS n_intervals, avg(rrp) AS a
 FROM typed WHERE ts IS NOT NULL AND rrp IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def _current_rows_sql(key: tuple[str, str, int], names: list[str], pk: list[str]) -> str:
+    """Current rows of a plain-file report: values by column name, latest file first."""
+    cols = ",\n           ".join(f"datarow[list_position(column_headers, '{n}')] AS {n}" for n in names)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in pk)
+    return f"""
+WITH scanned AS ({_SCAN_ROWS}),
+r AS (
+    SELECT {cols},
+           publish_datetime, id1, line_no, original_filename
+    FROM scanned
+    WHERE report_type = '{key[0]}' AND report_subtype = '{key[1]}' AND report_version = {key[2]}
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY {", ".join(pk)}
+        ORDER BY publish_datetime DESC NULLS LAST, id1 DESC, line_no DESC, original_filename DESC) AS rn
+    FROM r WHERE {not_null}
+)
+SELECT {", ".join(names)} FROM ranked WHERE rn = 1
+"""
+
+
+def _ts(c: str) -> str:
+    cleaned = _CLEAN.format(c=c)
+    return (
+        f"try_strptime(CASE WHEN regexp_matches({cleaned}, "
+        f"'^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+        f"THEN {cleaned} END, '%Y/%m/%d %H:%M:%S')"
+    )
+
+
+def _num(c: str) -> str:
+    cleaned = _CLEAN.format(c=c)
+    return (
+        f"CASE WHEN regexp_matches({cleaned}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"THEN TRY_CAST({cleaned} AS DOUBLE) END"
+    )
+
+
+def _text(c: str) -> str:
+    return f"replace({_CLEAN.format(c=c)}, '\"\"', '\"')"
+
+
+# Energy per unit and day from current DISPATCH UNIT_SOLUTION 3 rows.
+UNIT_ENERGY_DAILY_SQL = f"""
+WITH cur AS ({_current_rows_sql(
+    ("DISPATCH", "UNIT_SOLUTION", 3),
+    ["SETTLEMENTDATE", "RUNNO", "DUID", "INTERVENTION", "TOTALCLEARED"],
+    ["SETTLEMENTDATE", "RUNNO", "DUID", "INTERVENTION"],
+)}),
+typed AS (
+    SELECT {_text("DUID")} AS duid, {_ts("SETTLEMENTDATE")} AS ts, {_num("TOTALCLEARED")} AS mw FROM cur
+)
+SELECT duid, CAST(ts AS DATE) AS day, sum(mw * 5 / 60) AS energy_mwh, count(*) AS n_intervals,
+       max(mw) AS max_mw
+FROM typed WHERE ts IS NOT NULL
+GROUP BY 1, 2 HAVING count(mw) > 0
+"""
+
+# Binding counts and marginal values per constraint and month.
+BINDING_CONSTRAINT_COUNTS_SQL = f"""
+WITH cur AS ({_current_rows_sql(
+    ("DISPATCH", "CONSTRAINT", 5),
+    ["SETTLEMENTDATE", "RUNNO", "CONSTRAINTID", "INTERVENTION", "MARGINALVALUE"],
+    ["SETTLEMENTDATE", "RUNNO", "CONSTRAINTID", "INTERVENTION"],
+)}),
+typed AS (
+    SELECT {_text("CONSTRAINTID")} AS constraintid, {_ts("SETTLEMENTDATE")} AS ts,
+           {_num("MARGINALVALUE")} AS mv FROM cur
+)
+SELECT constraintid, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n_intervals,
+       count(*) FILTER (WHERE mv IS NOT NULL AND mv <> 0) AS n_binding,
+       coalesce(sum(mv) FILTER (WHERE mv IS NOT NULL AND mv <> 0), 0) AS sum_marginal
+FROM typed WHERE ts IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -327,3 +327,48 @@ SELECT constraintid, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS
 FROM typed WHERE ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Current dispatch prices, typed: region, settlement time and price.
+_PRICES = f"""
+cur AS ({UPSERT_CURRENT_PRICE_SQL}),
+prices AS (
+    SELECT {_text("REGIONID")} AS regionid, {_ts("SETTLEMENTDATE")} AS ts, {_num("RRP")} AS rrp FROM cur
+)"""
+
+PRICE_SPIKE_INTERVALS_SQL = f"""
+WITH {_PRICES}
+SELECT regionid, ts AS settlementdate, rrp, CASE WHEN rrp < 0 THEN 'negative' ELSE 'spike' END AS kind
+FROM prices WHERE rrp < 0 OR rrp >= 5000
+"""
+
+REGION_PRICE_PIVOT_SQL = f"""
+WITH {_PRICES}
+SELECT ts AS settlementdate,
+       max(rrp) FILTER (WHERE regionid = 'NTH1') AS NTH1,
+       max(rrp) FILTER (WHERE regionid = 'STH1') AS STH1,
+       max(rrp) FILTER (WHERE regionid = 'EST1') AS EST1,
+       max(rrp) FILTER (WHERE regionid = 'WST1') AS WST1,
+       max(rrp) FILTER (WHERE regionid = 'CTR1') AS CTR1,
+       CAST(count(DISTINCT regionid) AS INTEGER) AS n_regions
+FROM prices WHERE ts IS NOT NULL AND rrp IS NOT NULL
+GROUP BY ts
+"""
+
+INTERVAL_PRICE_SPREAD_SQL = f"""
+WITH {_PRICES},
+ok AS (SELECT * FROM prices WHERE ts IS NOT NULL AND rrp IS NOT NULL)
+SELECT ts AS settlementdate, max(rrp) AS max_rrp, min(rrp) AS min_rrp, max(rrp) - min(rrp) AS spread,
+       arg_min(regionid, (-rrp, regionid)) AS dearest_region,
+       arg_min(regionid, (rrp, regionid)) AS cheapest_region
+FROM ok GROUP BY ts HAVING count(DISTINCT regionid) >= 2
+"""
+
+ROLLING_PRICE_AVERAGE_SQL = f"""
+WITH {_PRICES},
+ok AS (SELECT * FROM prices WHERE ts IS NOT NULL AND rrp IS NOT NULL)
+SELECT regionid, ts AS settlementdate, rrp,
+       avg(rrp) OVER w AS avg_24h, count(*) OVER w AS n_24h
+FROM ok
+WINDOW w AS (PARTITION BY regionid ORDER BY ts
+             RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+"""

@@ -372,3 +372,78 @@ FROM ok
 WINDOW w AS (PARTITION BY regionid ORDER BY ts
              RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW)
 """
+
+INTERCONNECTOR_FLOW_DAILY_SQL = f"""
+WITH cur AS ({_current_rows_sql(
+    ("DISPATCH", "INTERCONNECTORRES", 3),
+    ["SETTLEMENTDATE", "RUNNO", "INTERCONNECTORID", "INTERVENTION", "MWFLOW", "MWLOSSES", "MARGINALVALUE"],
+    ["SETTLEMENTDATE", "RUNNO", "INTERCONNECTORID", "INTERVENTION"],
+)}),
+typed AS (
+    SELECT {_text("INTERCONNECTORID")} AS interconnectorid, {_ts("SETTLEMENTDATE")} AS ts,
+           {_num("MWFLOW")} AS flow, {_num("MWLOSSES")} AS losses, {_num("MARGINALVALUE")} AS mv
+    FROM cur
+)
+SELECT interconnectorid, CAST(ts AS DATE) AS day, count(*) AS n_intervals, avg(flow) AS avg_mwflow,
+       sum(losses * 5 / 60) AS loss_mwh, count(*) FILTER (WHERE mv IS NOT NULL AND mv <> 0) AS n_binding
+FROM typed WHERE ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_CONSTRAINTS_MONTHLY_SQL = f"""
+WITH counts AS ({BINDING_CONSTRAINT_COUNTS_SQL}),
+ranked AS (
+    SELECT month, constraintid, n_binding, sum_marginal,
+           row_number() OVER (PARTITION BY month ORDER BY n_binding DESC, sum_marginal ASC, constraintid ASC) AS rank
+    FROM counts WHERE n_binding > 0
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, constraintid, n_binding, sum_marginal FROM ranked WHERE rank <= 5
+"""
+
+NOTICE_TYPE_COUNTS_SQL = f"""
+WITH scanned AS ({_SCAN_ROWS}),
+n AS (
+    SELECT TRY_CAST(CASE WHEN regexp_matches({_CLEAN.format(c="datarow[list_position(column_headers, 'NOTICEID')]")},
+                                            '^[+-]?[0-9]{{1,19}}$')
+                         THEN {_CLEAN.format(c="datarow[list_position(column_headers, 'NOTICEID')]")} END AS BIGINT)
+               AS noticeid,
+           upper({_text("datarow[list_position(column_headers, 'TYPEID')]")}) AS typeid,
+           {_ts("datarow[list_position(column_headers, 'EFFECTIVEDATE')]")} AS eff,
+           publish_datetime, id1, line_no, original_filename
+    FROM scanned
+    WHERE report_type = 'MARKET_NOTICE' AND report_subtype = 'NOTICE' AND report_version = 2
+),
+latest AS (
+    SELECT *, row_number() OVER (PARTITION BY noticeid
+        ORDER BY publish_datetime DESC NULLS LAST, id1 DESC, line_no DESC, original_filename DESC) AS rn
+    FROM n WHERE noticeid IS NOT NULL
+)
+SELECT typeid, CAST(date_trunc('month', eff) AS DATE) AS month, count(*) AS n_notices
+FROM latest WHERE rn = 1 AND eff IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DISPATCH_COMPLETENESS_SQL = f"""
+WITH {_SPLIT},
+hdr AS (
+    SELECT file_path, coalesce(f[8], '') AS id1,
+           CASE WHEN regexp_matches(f[6] || ' ' || f[7],
+                                    '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+                THEN try_strptime(f[6] || ' ' || f[7], '%Y/%m/%d %H:%M:%S') END AS ts
+    FROM split_lines
+    WHERE line_no = 1 AND value LIKE 'C,%' AND coalesce(f[2], '') <> '"END OF REPORT"'
+      AND coalesce(f[3], '') = 'DISPATCHIS'
+),
+f AS (SELECT *, CAST(ts AS DATE) AS day FROM hdr WHERE ts IS NOT NULL AND year(ts) = 2024),
+per_interval AS (SELECT day, ts, count(DISTINCT id1) AS ids FROM f GROUP BY 1, 2),
+per_day AS (
+    SELECT day, count(*) AS n_covered, count(*) FILTER (WHERE ids > 1) AS n_reissued FROM per_interval GROUP BY 1
+),
+files_day AS (SELECT day, count(*) AS n_files FROM f GROUP BY 1),
+days AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM f
+)
+SELECT d.day, coalesce(p.n_covered, 0) AS n_covered, 288 - coalesce(p.n_covered, 0) AS n_missing,
+       coalesce(x.n_files, 0) AS n_files, coalesce(p.n_reissued, 0) AS n_reissued
+FROM days d LEFT JOIN per_day p USING (day) LEFT JOIN files_day x USING (day)
+"""

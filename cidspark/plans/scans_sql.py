@@ -447,3 +447,58 @@ SELECT d.day, coalesce(p.n_covered, 0) AS n_covered, 288 - coalesce(p.n_covered,
        coalesce(x.n_files, 0) AS n_files, coalesce(p.n_reissued, 0) AS n_reissued
 FROM days d LEFT JOIN per_day p USING (day) LEFT JOIN files_day x USING (day)
 """
+
+_REGIONSUM_PK = ["SETTLEMENTDATE", "RUNNO", "REGIONID", "INTERVENTION"]
+
+# Daily peak demand: current REGIONSUM rows of versions 4 and 5, version 5
+# winning where both hold a primary key.
+REGIONAL_PEAK_DEMAND_SQL = f"""
+WITH v4 AS ({_current_rows_sql(("DISPATCH", "REGIONSUM", 4), [*_REGIONSUM_PK, "TOTALDEMAND"], _REGIONSUM_PK)}),
+v5 AS ({_current_rows_sql(("DISPATCH", "REGIONSUM", 5), [*_REGIONSUM_PK, "TOTALDEMAND"], _REGIONSUM_PK)}),
+both_versions AS (
+    SELECT * FROM v5
+    UNION ALL
+    SELECT * FROM v4 WHERE NOT EXISTS (
+        SELECT 1 FROM v5 WHERE v5.SETTLEMENTDATE = v4.SETTLEMENTDATE AND v5.RUNNO = v4.RUNNO
+          AND v5.REGIONID = v4.REGIONID AND v5.INTERVENTION = v4.INTERVENTION)
+),
+typed AS (
+    SELECT {_text("REGIONID")} AS regionid, {_ts("SETTLEMENTDATE")} AS ts, {_num("TOTALDEMAND")} AS demand
+    FROM both_versions
+)
+SELECT regionid, CAST(ts AS DATE) AS day, max(demand) AS peak_mw,
+       arg_min(ts, (-demand, ts)) FILTER (WHERE demand IS NOT NULL) AS peak_at, count(*) AS n_intervals
+FROM typed WHERE ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+_TRADING_PK = ["SETTLEMENTDATE", "RUNNO", "REGIONID", "PERIODID"]
+
+TRADING_PRICE_MERGED_SQL = f"""
+WITH v2 AS ({_current_rows_sql(("TRADING", "PRICE", 2), [*_TRADING_PK, "RRP", "EEP", "INVALIDFLAG"], _TRADING_PK)}),
+v3 AS ({_current_rows_sql(("TRADING", "PRICE", 3), [*_TRADING_PK, "RRP", "EEP", "INVALIDFLAG", "PRICE_STATUS"], _TRADING_PK)}),
+t2 AS (
+    SELECT {_ts("SETTLEMENTDATE")} AS settlementdate,
+           TRY_CAST(CASE WHEN regexp_matches({_CLEAN.format(c="RUNNO")}, '^[+-]?[0-9]{{1,19}}$') THEN {_CLEAN.format(c="RUNNO")} END AS BIGINT) AS runno,
+           {_text("REGIONID")} AS regionid,
+           TRY_CAST(CASE WHEN regexp_matches({_CLEAN.format(c="PERIODID")}, '^[+-]?[0-9]{{1,19}}$') THEN {_CLEAN.format(c="PERIODID")} END AS BIGINT) AS periodid,
+           2 AS source_version, {_num("RRP")} AS rrp, {_num("EEP")} AS eep, {_text("INVALIDFLAG")} AS invalidflag,
+           CAST(NULL AS VARCHAR) AS price_status
+    FROM v2
+),
+t3 AS (
+    SELECT {_ts("SETTLEMENTDATE")} AS settlementdate,
+           TRY_CAST(CASE WHEN regexp_matches({_CLEAN.format(c="RUNNO")}, '^[+-]?[0-9]{{1,19}}$') THEN {_CLEAN.format(c="RUNNO")} END AS BIGINT) AS runno,
+           {_text("REGIONID")} AS regionid,
+           TRY_CAST(CASE WHEN regexp_matches({_CLEAN.format(c="PERIODID")}, '^[+-]?[0-9]{{1,19}}$') THEN {_CLEAN.format(c="PERIODID")} END AS BIGINT) AS periodid,
+           3 AS source_version, {_num("RRP")} AS rrp, {_num("EEP")} AS eep, {_text("INVALIDFLAG")} AS invalidflag,
+           {_text("PRICE_STATUS")} AS price_status
+    FROM v3
+)
+SELECT * FROM t3
+UNION ALL
+SELECT * FROM t2 WHERE NOT EXISTS (
+    SELECT 1 FROM t3 WHERE t3.settlementdate IS NOT DISTINCT FROM t2.settlementdate
+      AND t3.runno IS NOT DISTINCT FROM t2.runno AND t3.regionid IS NOT DISTINCT FROM t2.regionid
+      AND t3.periodid IS NOT DISTINCT FROM t2.periodid)
+"""

@@ -1,10 +1,12 @@
-"""Reference SQL (DuckDB dialect) for the plain-file decoding jobs.
+"""Reference SQL (DuckDB dialect) for jobs over plain report files.
 
 Each constant states, over the landing tables registered as views under their
-own names, what one job of :mod:`cidspark.plans.scans` returns.  The tests
-run the SQL with DuckDB and compare it with the Spark job.  The field split
-uses the same rule as the engine: commas outside double quotes separate,
-quotes stay, trailing empty fields are dropped.
+own names, what one job of :mod:`cidspark.plans` returns when its input is
+plain files only.  The tests run the SQL with DuckDB and compare it with the
+Spark job.  The field split uses the same rule as the engine: commas outside
+double quotes separate, quotes stay, trailing empty fields are dropped.
+Report values are looked up by column name in each row's own header, the
+way reports align differing column lists.
 """
 
 # Lines split into fields, with quote balance and tag, shared by the others.

@@ -43,16 +43,14 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 def current_rows(rows_df: DataFrame, key: list[str], order: list[str] = ORDER) -> DataFrame:
     """One row per ``key`` value: the row with the greatest ``order``.
 
-    Rows with a NULL in any key column are dropped.  Ties on ``order`` are
-    broken by the remaining columns, so identical copies collapse to one and
-    the choice never depends on task layout.
+    Rows with a NULL in any key column are dropped.  The default order ends
+    in the file and its line, which no two rows share, so the choice never
+    depends on task layout and identical copies collapse to one.
     """
-    payload = [c for c in rows_df.columns if c not in key]
     not_null = F.lit(True)
     for k in key:
         not_null = not_null & F.col(f"`{k}`").isNotNull()
-    tie = [c for c in payload if c not in order and dict(rows_df.dtypes)[c] != "array<string>"]
-    return latest_per_key(rows_df.where(not_null), key, [*order, *tie])
+    return latest_per_key(rows_df.where(not_null), key, order)
 
 
 def merge_current(

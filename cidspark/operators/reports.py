@@ -137,6 +137,22 @@ def collect_layouts(variants: DataFrame, keys: list[Key] | None = None) -> dict[
     return layouts(v.select(*KEY, "column_headers", "n_rows").collect())
 
 
+def report_frame(rows_df: DataFrame, key: Key, layout: Layout, keep=()) -> DataFrame:
+    """The rows of one key laid out as report columns.
+
+    The split values pass through a one-element ``explode`` before the
+    columns are taken from them.  A filter on report columns is then
+    evaluated on the split array; without the fence Catalyst would push it
+    below the join and re-split the line once per referenced column, since
+    filters get no common-subexpression elimination.  Key filters still
+    reach the scan.
+    """
+    fenced = rows_df.where(key_filter(*key)).select(
+        *keep, "column_headers", F.explode(F.array("datarow")).alias("datarow")
+    )
+    return fenced.select(*keep, *layout.columns())
+
+
 def key_filter(report_type: str, report_subtype: str, report_version: int) -> Column:
     return (
         (F.col("report_type") == report_type)
@@ -164,8 +180,7 @@ def extract_report(
     if key not in layout_map:
         known = ", ".join(" ".join(map(str, k)) for k in sorted(layout_map, key=lambda k: tuple(map(str, k))))
         raise KeyError(f"unknown report key {' '.join(map(str, key))}; known keys: {known}")
-    layout = layout_map[key]
-    return rows_df.where(key_filter(*key)).select(*keep, *layout.columns())
+    return report_frame(rows_df, key, layout_map[key], keep)
 
 
 def list_reports(sections_counted: DataFrame) -> DataFrame:
@@ -189,7 +204,7 @@ def register_report_views(
     if layout_map is None:
         layout_map = collect_layouts(variants)
     for key, layout in layout_map.items():
-        view = rows_df.where(key_filter(*key)).select(*layout.columns())
+        view = report_frame(rows_df, key, layout)
         view.createOrReplaceTempView(quote_identifier(view_name(*key)))
     summary = variants.groupBy(*KEY).agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
     majority = majority_headers(variants)

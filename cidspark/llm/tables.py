@@ -1,0 +1,14 @@
+"""Intermediate tables on shared storage, which cut lineage and survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cidspark.session import fresh_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

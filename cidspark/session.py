@@ -17,7 +17,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,3 +72,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of :func:`work_dir` for one run of a job."""
     base = work_dir(spark)
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder and read back.
+
+    This cuts lineage like a checkpoint, computes ``df`` only once, and the
+    result outlives lost executors.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -104,8 +104,8 @@ def _whole(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, "^(" + pattern + ")$", 1)
 
 
-_INT = r"[+-]?[0-9]{1,10}"
-_LONG = r"[+-]?[0-9]{1,19}"
+_INT = r"[+-]?[0-9]+"
+_LONG = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _TIME = r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 

@@ -86,7 +86,7 @@ def convert(value: Column, k: str) -> Column:
         return to_long(value)
     if k == "double":
         return to_double(value)
-    return clean_text(value)
+    return F.nullif(clean_text(value), F.lit(""))
 
 
 def typed_columns(report: DataFrame, specs: list[ColumnSpec], keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cidspark.functions.text import clean_text, strip_quotes, to_long, to_report_timestamp
+from cidspark.operators.components import connected_components
 from cidspark.operators.current import latest_per_key
 from cidspark.plans import current_reports as cr
 from cidspark.plans.landing import Landing
@@ -248,14 +249,12 @@ def top_constraints_monthly(spark: SparkSession, folder: str, n: int = 5) -> Dat
     )
 
 
-def constraint_cooccurrence_components(spark: SparkSession, folder: str, max_rounds: int = 64) -> DataFrame:
+def constraint_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected clusters of constraints that bind in the same dispatch run.
 
     Constraints binding in one (settlement date, run) are linked.  Rather
     than every pair of a run, each member is linked to the run's smallest
-    member (a star with the same components), and labels - the smallest
-    reachable constraint id - propagate along links until they stop
-    changing.  Lineage is cut with reliable checkpoints between rounds.
+    member (a star with the same components).
     """
     landing = Landing(spark, folder)
     c = cr.current_typed(landing, cr.CONSTRAINT).where(_binding() & F.col("constraintid").isNotNull())
@@ -264,24 +263,11 @@ def constraint_cooccurrence_components(spark: SparkSession, folder: str, max_rou
         runs.groupBy("settlementdate", "runno").agg(F.min("constraintid").alias("hub")),
         ["settlementdate", "runno"],
     )
-    edges = star.select(F.col("constraintid").alias("a"), F.col("hub").alias("b")).where(F.col("a") != F.col("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = edges.checkpoint()
-    labels = runs.select(F.col("constraintid").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b").select(
-            F.col("a").alias("node"), F.col("lb").alias("cand")
-        )
-        nxt = (
-            labels.join(offered.groupBy("node").agg(F.min("cand").alias("cand")), "node", "left")
-            .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = nxt
-        if changed == 0:
-            break
+    linked = connected_components(star.select("constraintid", "hub"))
+    labels = (
+        runs.select(F.col("constraintid").alias("node")).distinct().join(linked, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("constraintid"), F.col("label").alias("component"), "component_size"
@@ -294,7 +280,7 @@ def regional_peak_demand(spark: SparkSession, folder: str) -> DataFrame:
     rs = cr.current_regionsum(Landing(spark, folder)).where(F.col("settlementdate").isNotNull())
     g = rs.groupBy("regionid", F.to_date("settlementdate").alias("day")).agg(
         F.max("totaldemand").alias("peak_mw"),
-        F.min_by("settlementdate", F.struct(-F.col("totaldemand"), F.col("settlementdate"))).alias("_at"),
+        F.min_by("settlementdate", F.when(F.col("totaldemand").isNotNull(), F.struct(-F.col("totaldemand"), F.col("settlementdate")))).alias("_at"),
         F.count(F.lit(1)).alias("n_intervals"),
         F.count("totaldemand").alias("_nd"),
     )

@@ -293,7 +293,7 @@ def _num(c: str) -> str:
 
 
 def _text(c: str) -> str:
-    return f"replace({_CLEAN.format(c=c)}, '\"\"', '\"')"
+    return f"nullif(replace({_CLEAN.format(c=c)}, '\"\"', '\"'), '')"
 
 
 # Energy per unit and day from current DISPATCH UNIT_SOLUTION 3 rows.

@@ -20,6 +20,7 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -50,10 +51,12 @@ def _open_bytes(content, path: str):
 
 
 def _member_status(path: str, content) -> tuple[str, str | None, int | None]:
+    # Opened outside the check: a storage error must stop the job, not pass for a damaged archive.
+    opened = _open_bytes(content, path)
     try:
-        with zipfile.ZipFile(_open_bytes(content, path)) as zf:
+        with zipfile.ZipFile(opened) as zf:
             infos = zf.infolist()
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError):
+    except (zipfile.BadZipFile, EOFError, ValueError):
         return "unreadable", None, None
     wanted = member_name(path)
     matches = [i for i in infos if i.filename == wanted]
@@ -64,6 +67,10 @@ def _member_status(path: str, content) -> tuple[str, str | None, int | None]:
 
 def _iter_member_lines(path: str, content) -> Iterator[tuple[int, str]]:
     with zipfile.ZipFile(_open_bytes(content, path)) as zf:
+        # The checksum is known only at the end, so the member is read once before its first line leaves.
+        with zf.open(member_name(path)) as member:
+            while member.read(1 << 20):
+                pass
         with zf.open(member_name(path)) as member:
             for n, raw in enumerate(member, start=1):
                 if raw.endswith(b"\n"):
@@ -116,7 +123,7 @@ def _lines_batches(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[
                     if len(paths) >= _BATCH_LINES:
                         yield emit(paths, nos, values, [None] * len(paths))
                         paths, nos, values = [], [], []
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
+            except (zipfile.BadZipFile, zlib.error, EOFError, ValueError) as exc:
                 if strict:
                     raise ValueError(f"archive {path}: unreadable member ({exc})") from exc
                 # A member that breaks part-way is dropped whole, never half-read.

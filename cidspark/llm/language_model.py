@@ -51,7 +51,9 @@ class EliasFano:
         top = int(values[-1]) if self.n else 0
         self.width = max(0, (top // max(self.n, 1)).bit_length() - 1)
         low = values & np.uint64((1 << self.width) - 1)
-        bits = (low[:, None] >> np.arange(self.width, dtype=np.uint64)).astype(np.uint8) & 1
+        bits = np.empty((self.n, self.width), np.uint8)
+        for k in range(self.width):
+            bits[:, k] = low >> np.uint64(k) & np.uint64(1)
         self.low = mapped(np.packbits(bits.reshape(-1), bitorder="little").tobytes())
         high = (values >> np.uint64(self.width)).astype(np.int64)
         unary = np.zeros(self.n + (top >> self.width) + 2, np.uint8)
@@ -77,10 +79,13 @@ class EliasFano:
         high = np.minimum((wanted >> np.uint64(self.width)).astype(np.int64), len(gaps) - 1)
         low, end = wanted & np.uint64((1 << self.width) - 1), gaps[high] - high
         at = np.where(high > 0, gaps[high - 1] - high + 1, 0)
+        # Halves each range of equal high bits: a frequent word has thousands of followers in one.
         open_ = np.flatnonzero(at < end)
         while len(open_):
-            open_ = open_[self.low_bits(at[open_]) < low[open_]]
-            at[open_] += 1
+            middle = (at[open_] + end[open_]) // 2
+            smaller = self.low_bits(middle) < low[open_]
+            at[open_] = np.where(smaller, middle + 1, at[open_])
+            end[open_] = np.where(smaller, end[open_], middle)
             open_ = open_[at[open_] < end[open_]]
         return at
 
@@ -196,10 +201,11 @@ def answer(table: pa.Table) -> pa.Table:
     seen = np.bincount(pair, np.concatenate(pair_counts), len(pairs)).astype(np.int64)
     pairs, seen = pairs[seen > 0], seen[seen > 0]
     trie = Trie(contexts, totals, (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32), seen)
+    found = trie.probabilities(context, np.concatenate(followers))
     out, word, place = [], 0, 0
     for r, w, f in zip(rows, own, followers, strict=True):
-        a, c = at[word : word + len(w)], context[place : place + len(f)]
-        out.append((r["shard"], r["chunk"], int((totals > 0).sum()), totals[a].tobytes(), trie.rest[a].tobytes(), trie.probabilities(c, f).tobytes()))
+        a = at[word : word + len(w)]
+        out.append((r["shard"], r["chunk"], int((totals > 0).sum()), totals[a].tobytes(), trie.rest[a].tobytes(), found[place : place + len(f)].tobytes()))
         word, place = word + len(w), place + len(f)
     return pa.table([list(x) for x in zip(*out, strict=True)], [c.split()[0] for c in ANSWERS.split(", ")])
 

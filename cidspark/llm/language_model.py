@@ -1,6 +1,6 @@
 """A word bigram language model in Elias-Fano tries, trained and queried where its data is.
 
-The corpus is packed into chunks of about a million words.  A chunk sends each
+The corpus is packed into chunks of about 800,000 words.  A chunk sends each
 shard of the model, once, the distinct words and word pairs it holds, with their
 training counts.  A shard owns a range of word hashes.  It sums the counts, builds
 its part of the trie, looks up what each chunk asked for and sends the answers
@@ -28,7 +28,7 @@ from cidspark.llm import words
 from cidspark.llm.training import fold
 from cidspark.session import stored
 
-CHUNK_WORDS, SHARD_WORDS = 1 << 20, 1 << 21
+CHUNK_WORDS, SHARD_WORDS = 3 << 18, 1 << 20
 START, END = np.uint64(1), np.uint64(2)
 STEP = 0.03  # decades between neighbouring byte codes of a probability
 CHUNKS = "chunk long, doc_id array<long>, held_out array<boolean>, n_tokens array<int>, vocabulary binary, tokens binary"

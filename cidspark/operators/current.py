@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,12 +75,9 @@ def merge_current(
 def latest_version(spark: SparkSession, table_path: str) -> int | None:
     """Highest committed version number under ``table_path``, if any.
 
-    Only committed versions hold data files: a write that failed part-way
-    leaves nothing outside its temporary folder, so it is never read.
+    A version counts once its write has ended with a ``_SUCCESS`` file.  A write
+    that died while it moved its files into place is never read.
     """
-    try:
-        listed = spark.read.parquet(table_path).inputFiles()
-    except AnalysisException:
-        return None
-    found = [int(m.group(1)) for m in (re.search(r"/v=(\d+)/", p) for p in listed) if m]
-    return max(found) if found else None
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/v=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((int(re.search(r"/v=(\d+)/", str(f.getPath()))[1]) for f in found), default=None)

@@ -68,10 +68,14 @@ def is_footer_line(value: Column | str) -> Column:
     )
 
 
-def footer_stats(lines: DataFrame) -> DataFrame:
-    """Per file: declared footer count (last footer wins), real and data line counts."""
+def footer_stats(lines: DataFrame, count_text: Column | None = None) -> DataFrame:
+    """Per file: declared footer count (last footer wins), real and data line counts.
+
+    ``count_text`` takes the count from a footer line; by default it is the text
+    after the last comma.
+    """
     footer = is_footer_line("value")
-    declared = to_bigint_strict(F.substring_index(F.col("value"), ",", -1))
+    declared = to_bigint_strict(F.substring_index("value", ",", -1) if count_text is None else count_text)
     return lines.groupBy(F.col("file_path").alias("original_filename")).agg(
         F.max_by(F.when(footer, declared), F.when(footer, F.col("line_no"))).alias("declared_lines"),
         F.count(F.lit(1)).alias("actual_lines"),
@@ -120,14 +124,3 @@ def match_glob(listing: DataFrame, pattern: str) -> DataFrame:
     case-sensitive.
     """
     return listing.where(F.col("path").rlike(glob_regex(pattern)) & ~F.col("is_dir"))
-
-
-def keep_files(lines: DataFrame, files_df: DataFrame, predicate: Column) -> DataFrame:
-    """Lines of the files whose header satisfies ``predicate``.
-
-    The predicate is evaluated on the small per-file header table; the lines
-    of every other file are removed with a semi-join before any of them is
-    split or matched to a section.
-    """
-    keep = files_df.where(predicate).select(F.col("original_filename").alias("_keep_path"))
-    return lines.join(keep, F.col("file_path") == F.col("_keep_path"), "left_semi")

@@ -69,7 +69,10 @@ def unit_detail_history(spark: SparkSession, folder: str, table_path: str | None
 
 
 def unit_detail_current(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Current registration details per unit, merged into the current-unit table."""
+    """Current registration details per unit, merged into the current-unit table.
+
+    The latest effective date and version win; among equals the latest delivery does.
+    """
     h = unit_history(Landing(spark, folder)).where(F.col("is_current"))
     rows = h.select(
         "duid",
@@ -80,11 +83,11 @@ def unit_detail_current(spark: SparkSession, folder: str, table_path: str | None
         "schedule_type",
         "start_type",
         to_double("_tlf").alias("transmission_loss_factor"),
+        *cr.META,
     )
     path = table_path or fresh_dir(spark, "unit-detail-current")
-    order = ["effective_from", "versionno"]
-    merged = current.merge_current(spark, rows, path, ["duid"], order=order)
-    return merged
+    order = ["effective_from", "versionno", *current.ORDER]
+    return current.merge_current(spark, rows, path, ["duid"], order=order).drop(*cr.META)
 
 
 def negative_price_exposure(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,16 +15,16 @@ The folder holds four tables (Parquet, one folder or file each):
 
 :class:`Landing` builds the decoded DataFrames lazily and keeps them, so all
 reports of one job come from one plan.  Archive members are decompressed
-once per job and written as a lines table under the session's shared work
-folder (``spark.checkpoint.dir``): later steps and retries after a lost
-executor read that table instead of inflating the archives again.
+once per job and cached; what a lost executor held is inflated again.  With
+``materialize_archives`` their lines are written as a table under the session's
+shared work folder (``spark.checkpoint.dir``) instead.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.operators import decode, reports
@@ -129,6 +129,27 @@ class Landing:
         """Per archive: zip or not, status, member read, entries skipped."""
         return archive_members(self.report_archives)
 
+    def where_files(self, predicate: Column) -> Landing:
+        """The same folder with only the files whose header satisfies ``predicate``.
+
+        Files are chosen by their first line alone.  Lines of other files go
+        no further than their path, and other archives are not inflated past
+        that line.
+        """
+        heads = self.plain_lines.where("line_no = 1")
+        if self.include_archives:
+            first = archive_lines(self.spread(self.report_archives), mode=self.mode, first_only=True)
+            heads = heads.unionByName(first.select(*LINE_COLUMNS))
+        keep = decode.files(decode.good_lines(heads, self.mode)).where(predicate)
+        keep = keep.select(F.col("original_filename").alias("_keep")).distinct().persist()
+
+        chosen = Landing(self.spark, self.folder, self.mode, self.include_archives)
+        lines = self.report_lines.join(keep, F.col("file_path") == F.col("_keep"), "left_semi")
+        # The explode keeps Catalyst from checking the text of every line before the join.
+        chosen.report_lines = lines.select("file_path", "line_no", F.explode(F.array("value")).alias("value"))
+        chosen.report_archives = self.report_archives.join(keep, F.col("path") == F.col("_keep"), "left_semi")
+        return chosen
+
     # -- decoded -------------------------------------------------------
     @cached_property
     def good(self) -> DataFrame:

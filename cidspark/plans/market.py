@@ -369,7 +369,7 @@ def unit_detail_versions(landing: Landing) -> DataFrame:
         ["versionno", "publish_datetime", "id1", "line_no", "original_filename"],
     )
     return best.select(
-        "duid", "effectivedate", "region_id", "participant_id", "schedule_type", "start_type", "_tlf", "versionno"
+        "duid", "effectivedate", "region_id", "participant_id", "schedule_type", "start_type", "_tlf", "versionno", *cr.META
     )
 
 
@@ -386,4 +386,5 @@ def unit_history(landing: Landing) -> DataFrame:
         "schedule_type",
         "start_type",
         "_tlf",
+        *cr.META,
     ).withColumn("is_current", F.col("valid_to").isNull())

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cidspark.functions.text import field, split_fields as fields_of
 from cidspark.operators import chunks as chunk_ops
 from cidspark.operators import decode, files as file_ops, reports
 from cidspark.plans.landing import Landing
@@ -255,16 +256,20 @@ def footer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every report file and read archive with size, header and line counts."""
+    """Every report file and read archive with size, header and line counts.
+
+    The declared count is the footer's third field.  An archive whose report
+    member is empty is listed with no lines.
+    """
     landing = Landing(spark, folder)
-    lines = landing.lines.where(F.col("zip_error").isNull())
-    stats = file_ops.footer_stats(lines)
-    sources = lines.groupBy(F.col("file_path").alias("original_filename")).agg(
-        F.max(F.col("source") == "zip").alias("is_zip")
-    )
+    lines = landing.lines.where(F.col("zip_error").isNull() & F.col("file_path").isNotNull())
+    stats = file_ops.footer_stats(lines, field(fields_of("value"), 3))
+    archives = landing.members.where("status = 'read'").select(F.col("path").alias("original_filename"), F.lit(True).alias("_zip"))
     heads = landing.files.select("original_filename", "system", "report_id", "publish_datetime")
     return (
-        stats.join(sources, "original_filename")
+        stats.join(archives.distinct(), "original_filename", "full")
+        .withColumn("is_zip", F.coalesce("_zip", F.lit(False)))
+        .withColumn("actual_lines", F.coalesce("actual_lines", F.lit(0)))
         .join(landing.sizes, "original_filename", "left")
         .join(heads, "original_filename", "left")
         .select(
@@ -285,11 +290,7 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def scan_where_files(landing: Landing, predicate) -> DataFrame:
     """Rows of the files whose header satisfies ``predicate``; other files are
     dropped right after their header line is read."""
-    keep = landing.files.where(predicate).select(F.col("original_filename").alias("_keep"))
-    lines = landing.data_source.join(keep, F.col("file_path") == F.col("_keep"), "left_semi")
-    meta = landing.meta.join(keep, F.col("file_path") == F.col("_keep"), "left_semi")
-    small = landing.meta_size <= decode.BROADCAST_BYTES
-    return decode.scan(decode.rows(lines, landing.mode, meta=meta, broadcast_meta=small)).where(predicate)
+    return _scan(landing.where_files(predicate)).where(predicate)
 
 
 def filter_file_eq(spark: SparkSession, folder: str, column: str = "report_id", value: str = "DISPATCHIS") -> DataFrame:

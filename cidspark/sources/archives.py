@@ -22,6 +22,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +66,15 @@ def _member_status(path: str, content) -> tuple[str, str | None, int | None]:
     return "read", wanted, len(infos) - 1
 
 
-def _iter_member_lines(path: str, content) -> Iterator[tuple[int, str]]:
+def _iter_member_lines(path: str, content, first_only: bool = False) -> Iterator[tuple[int, str]]:
     with zipfile.ZipFile(_open_bytes(content, path)) as zf:
-        # The checksum is known only at the end, so the member is read once before its first line leaves.
+        if not first_only:
+            # The checksum is known only at the end, so the member is read once before its first line leaves.
+            with zf.open(member_name(path)) as member:
+                while member.read(1 << 20):
+                    pass
         with zf.open(member_name(path)) as member:
-            while member.read(1 << 20):
-                pass
-        with zf.open(member_name(path)) as member:
-            for n, raw in enumerate(member, start=1):
+            for n, raw in enumerate(islice(member, 1 if first_only else None), start=1):
                 if raw.endswith(b"\n"):
                     raw = raw[:-1]
                 if raw.endswith(b"\r"):
@@ -80,7 +82,7 @@ def _iter_member_lines(path: str, content) -> Iterator[tuple[int, str]]:
                 yield n, raw.decode("utf-8", errors="replace")
 
 
-def _lines_batches(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
+def _lines_batches(batches: Iterator[pa.RecordBatch], strict: bool, first_only: bool = False) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [
             ("file_path", pa.string()),
@@ -116,7 +118,7 @@ def _lines_batches(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[
                 continue
             paths, nos, values = [], [], []
             try:
-                for n, text in _iter_member_lines(path, content):
+                for n, text in _iter_member_lines(path, content, first_only):
                     paths.append(path)
                     nos.append(n)
                     values.append(text)
@@ -168,7 +170,7 @@ def _archive_input(archives: DataFrame) -> DataFrame:
     return archives.select(*cols)
 
 
-def archive_lines(archives: DataFrame, mode: str = "strict") -> DataFrame:
+def archive_lines(archives: DataFrame, mode: str = "strict", first_only: bool = False) -> DataFrame:
     """Lines of the report member of every archive in ``archives``.
 
     ``archives`` has a ``path`` column and optionally ``content`` (the archive
@@ -177,11 +179,12 @@ def archive_lines(archives: DataFrame, mode: str = "strict") -> DataFrame:
     ``value``, ``source = 'zip'`` and ``zip_error``.  Under ``mode="drop"`` an
     archive that cannot be read gives a single row with ``line_no`` and
     ``value`` NULL and ``zip_error`` set, which :func:`good_lines` removes;
-    under ``mode="strict"`` it raises.
+    under ``mode="strict"`` it raises.  With ``first_only`` members are inflated
+    no further than their first line, so damage after it goes unnoticed.
     """
     strict = _check_mode(mode)
     zips = _archive_input(archives).where(F.col("path").endswith(".zip"))
-    return zips.mapInArrow(lambda it: _lines_batches(it, strict), LINE_SCHEMA)
+    return zips.mapInArrow(lambda it: _lines_batches(it, strict, first_only), LINE_SCHEMA)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:

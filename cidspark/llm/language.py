@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.llm import words
-from cidspark.llm.training import fold, sample_texts
+from cidspark.llm.training import fit_in_task, fold, sample_texts
 
 BUCKETS = 1 << 13
 SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20000
@@ -111,12 +111,14 @@ def fit_language(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_C
     """A model from the training folds; None if they hold no text with a language."""
     seen = docs.where((fold(4) != 2) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = sample_texts(docs, seen.select("doc_id", F.col("lang").alias("value")), rows, chars)
-    if not sample:
-        return None
     n, held = document_frequencies(seen)
-    model = LanguageModel(sorted({v for _, v in sample}), np.log((1 + n) / (1 + held)) + 1)
-    model.fit(*map(list, zip(*sample, strict=True)))
-    return model
+
+    def fit(texts: list[str], langs: list[str]) -> LanguageModel:
+        model = LanguageModel(sorted(set(langs)), np.log((1 + n) / (1 + held)) + 1)
+        model.fit(texts, langs)
+        return model
+
+    return fit_in_task(sample, LanguageModel, fit)
 
 
 def with_language(docs: DataFrame) -> DataFrame:

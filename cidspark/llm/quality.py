@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.llm import words
-from cidspark.llm.training import Adam, fold, sample_texts, score_column
+from cidspark.llm.training import Adam, fit_in_task, fold, sample_texts, score_column
 
 SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20000
 THRESHOLD = 0.7
@@ -116,11 +116,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, cha
     seen = fold(4) != 2
     good = sample_texts(docs, labels.where(seen & (F.col("quality") == 1)).select("doc_id", F.lit(1).alias("value")).distinct(), rows, chars)
     unlabelled = sample_texts(docs, docs.where(seen).select("doc_id", F.lit(0).alias("value")), rows, chars)
-    if not good:
-        return None
-    model = QualityModel(133)
-    model.fit(*(features(pa.array([t for t, _ in part], pa.string())) for part in (good, unlabelled)))
-    return model
+
+    def fit(texts: list[str], values: list[int]) -> QualityModel | None:
+        parts = [[t for t, v in zip(texts, values, strict=True) if v == k] for k in (1, 0)]
+        if not parts[0]:
+            return None
+        model = QualityModel(133)
+        model.fit(*(features(pa.array(part, pa.string())) for part in parts))
+        return model
+
+    return fit_in_task(good.unionByName(unlabelled), QualityModel, fit)
 
 
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

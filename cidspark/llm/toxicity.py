@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.llm import words
-from cidspark.llm.training import Adam, fold, sample_texts, score_column
+from cidspark.llm.training import Adam, fit_in_task, fold, sample_texts, score_column
 
 WINDOW, STRIDE = 16, 8
 DIMS, HIDDEN = 8, 8
@@ -198,14 +198,18 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> ToxicityModel | None:
     """A model from at most ``rows`` texts of each label in the training folds; None if a label is missing."""
-    samples = [
+    clean, toxic = (
         sample_texts(docs, labels.where((fold(5) != 0) & (F.col("toxic") == k)).select("doc_id", F.lit(k).alias("value")).distinct(), rows, chars) for k in (0, 1)
-    ]
-    if not all(samples):
-        return None
-    model = ToxicityModel()
-    model.fit([t for part in samples for t, _ in part], np.array([v for part in samples for _, v in part]))
-    return model
+    )
+
+    def fit(texts: list[str], values: list[int]) -> ToxicityModel | None:
+        if len(set(values)) < 2:
+            return None
+        model = ToxicityModel()
+        model.fit(texts, np.array(values))
+        return model
+
+    return fit_in_task(clean.unionByName(toxic), ToxicityModel, fit)
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

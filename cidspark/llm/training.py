@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,17 +17,39 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def sample_texts(docs: DataFrame, wanted: DataFrame, rows: int, chars: int) -> list[tuple[str, object]]:
-    """At most ``rows`` (text, value) pairs for the documents that ``wanted`` names.
+def sample_texts(docs: DataFrame, wanted: DataFrame, rows: int, chars: int) -> DataFrame:
+    """At most ``rows`` rows of ``text`` and ``value`` for the documents that ``wanted`` names.
 
     ``wanted`` has ``doc_id`` and ``value``.  The sample depends on the ids only, and
-    leaves out texts of more than ``chars`` characters, which bounds what is
-    gathered to ``rows * chars`` characters at any size of the corpus.
+    leaves out texts of more than ``chars`` characters, which bounds it to
+    ``rows * chars`` characters at any size of the corpus.
     """
     picked = wanted.where("doc_id is not null and value is not null").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id", "value").limit(rows)
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, chars))
-    found = texts.join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "value").limit(rows)
-    return [(r.text, r.value) for r in found.collect()]
+    return texts.join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "value").limit(rows).select("text", "value")
+
+
+def fit_in_task[T](sample: DataFrame, kind: type[T], fit: Callable[[list[str], list], T | None]) -> T | None:
+    """The model of class ``kind`` that ``fit`` makes of a bounded sample's texts and values; None for an empty sample.
+
+    Training runs in one task, so its memory and time are an executor's and not
+    the driver's, and a lost executor only means that it runs again.  Rows are
+    ordered by a hash of their text first, which makes every run give the same model.
+    """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        rows.sort(key=lambda row: (zlib.crc32(row[0].encode()), *row))
+        model = fit(*map(list, zip(*rows, strict=True))) if rows else None
+        yield pa.record_batch([pa.array([pickle.dumps(model and vars(model))], pa.binary())], ["model"])
+
+    found = sample.coalesce(1).mapInArrow(train, "model binary").collect()
+    state = pickle.loads(found[0].model) if found else None
+    if state is None:
+        return None
+    model = kind.__new__(kind)
+    vars(model).update(state)
+    return model
 
 
 def score_column(text: Column, score) -> Column:

@@ -318,7 +318,7 @@ def version_aligned_union(spark: SparkSession, folder: str) -> DataFrame:
 def rebid_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Offers and rebids per unit, trading day and service."""
     rep = Landing(spark, folder).report(*cr.BID_DAY)
-    rows = rep.select(*[clean_text(F.col(f"`{c}`")).alias(c) for c in rep.columns]).distinct()
+    rows = rep.select(*[clean_text(F.col(f"`{c}`")).alias(c) for c in rep.columns])
     rows = rows.select(
         F.col("DUID").alias("duid"),
         F.to_date(to_report_timestamp("SETTLEMENTDATE")).alias("settlementdate"),

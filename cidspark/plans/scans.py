@@ -202,13 +202,13 @@ CACHED_KEYS = [("DISPATCH", "PRICE", 4), ("DISPATCH", "REGIONSUM", 5), ("TRADING
 def cached_multi_report_extract(
     spark: SparkSession, folder: str, keys: list[tuple[str, str, int]] = CACHED_KEYS
 ) -> DataFrame:
-    """Decode the input once, cache it and serve several reports from it."""
+    """Decode the rows of several reports once, cache them and serve each report from there."""
     landing = Landing(spark, folder)
-    landing.rows.persist()
+    rows = landing.rows.where(reports.keys_filter(keys)).persist()
     layouts = landing.layouts_for(keys)
     parts = []
     for key in keys:
-        rep = reports.extract_report(landing.rows, layouts, *key)
+        rep = reports.extract_report(rows, layouts, *key)
         parts.append(
             rep.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(key[0]).alias("report_type"),

@@ -5,7 +5,8 @@ bars, notices, adverts, forms, scripts and comments are dropped by their tags,
 classes and roles.  Text that markup does not settle is judged by its host:
 all such text of a host forms one suffix array, and runs of at least ``RUN``
 words that occur on two or more distinct pages are boilerplate.  What they cover
-is removed, and unique runs stay.
+is removed, and unique runs stay.  Pages are distinct if their words differ, so
+copies of a page under other addresses do not make its text boilerplate.
 
 The suffix array is cut at ``RUN`` words, where suffixes that agree already stand
 together.  So it is kept as groups of equal heads, which spreads a large host over
@@ -14,6 +15,7 @@ many tasks.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 
@@ -98,14 +100,15 @@ def open_words(blocks: list[tuple[str, bool]]) -> pa.Array:
 
 
 def run_heads(pages: pa.Array) -> pa.Array:
-    """For each page the hash of the run of words from each place of its open text."""
+    """For each page a hash of all its open text, and of the run of words from each place of it."""
     out = []
     for page in pages.to_pylist():
         blocks = text_blocks(page or "")
         # An article with other text around it settles nothing about that text; a page without one is open as a whole.
         hashes = words.word_hashes(open_words(blocks))[0] if not all(main for _, main in blocks) else np.zeros(0, np.uint64)
-        out.append(words.gram_hashes(hashes, RUN).view(np.int64))
-    return pa.array(out, pa.list_(pa.int64()))
+        content = int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
+        out.append({"content": content, "heads": words.gram_hashes(hashes, RUN).view(np.int64)})
+    return pa.array(out, pa.struct([("content", pa.int64()), ("heads", pa.list_(pa.int64()))]))
 
 
 def main_text(pages: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -135,13 +138,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.  Blocks are
     joined by newlines, white space inside them is one space, and character
     references are decoded.  NULL and pages without text give an empty text.  Pages
-    without a URL are one host.  Rows that repeat a page are not distinct pages.
+    without a URL are one host.  Pages with the same words are not distinct pages.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://(?:[^/@]*@)?([^/:?#]*)", 1))
     page = F.xxhash64("page_id", "url", "html")
-    heads = pages.select(host.alias("host"), page.alias("page"), F.posexplode(F.arrow_udf(run_heads, "array<bigint>")("html")).alias("place", "head"))
-    heads = stored(heads, "page-runs")
-    shared = heads.groupBy("host", "head").agg(F.min("page").alias("low"), F.max("page").alias("high")).where(F.col("low") != F.col("high"))
+    runs = pages.select(host.alias("host"), page.alias("page"), F.arrow_udf(run_heads, "struct<content:bigint,heads:array<bigint>>")("html").alias("runs"))
+    heads = stored(runs.select("host", "page", "runs.content", F.posexplode("runs.heads").alias("place", "head")), "page-runs")
+    shared = heads.groupBy("host", "head").agg(F.min("content").alias("low"), F.max("content").alias("high")).where(F.col("low") != F.col("high"))
     repeated = heads.join(shared.select("host", "head"), ["host", "head"]).groupBy("page").agg(F.collect_set("place").alias("repeated"))
     found = pages.select("page_id", "url", "html", page.alias("page")).join(stored(repeated, "page-boilerplate"), "page", "left")
     text = found.select("page_id", "url", F.arrow_udf(main_text, "string")("html", "repeated").alias("text"))

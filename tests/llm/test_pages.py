@@ -27,6 +27,15 @@ def test_repeated_runs_are_removed_from_open_text_only(spark):
     assert got == [f"{k} is what only this page says" for k in range(3)] + [MENU] * 4
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = f"<div>{MENU}</div><p>one story that is long enough to hold several runs of words</p>"
+    text = f"{MENU}\none story that is long enough to hold several runs of words"
+    rows = [(1, "http://h.x/a", page), (2, "http://h.x/a?utm_source=mail", page.replace("<p>", "<p id=print>")), (3, None, page), (4, None, page)]
+    assert [t for _, t, _ in texts(spark, rows)] == [text] * 4
+    other = (5, "http://h.x/b", f"<div>{MENU}</div><p>another page</p>")
+    assert [t for _, t, _ in sorted(texts(spark, [*rows[:2], other]))] == [text.split("\n")[1]] * 2 + ["another page"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (None, "", "plain"), (4, "u", "<nav>never closed <p>text"), (5, "u", "a < b <"), (6, "u", "<p>" + "long " * 50000), (7, "u", "<script>x")]
     assert sorted(texts(spark, rows), key=str) == sorted([(1, "", 0), (2, "", 0), (None, "plain", 5), (4, "never closed\ntext", 17), (5, "a < b <", 7), (6, ("long " * 50000).strip(), 249999), (7, "", 0)], key=str)

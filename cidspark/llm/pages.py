@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -31,33 +32,63 @@ RUN = 8
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 # Elements whose content is never text of the page.
 RAW = frozenset("script style noscript template title textarea select button iframe svg math object".split())
-# Elements and words in class, id or role that mark page furniture.
+# Elements and names in class, id or role that mark page furniture.
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 LABELS = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice popup modal menu navbar navigation breadcrumb breadcrumbs "
     "sidebar complementary contentinfo footer comment comments replies share social related newsletter subscribe login search".split()
 )
+# Furniture that, next to an article, can hold articles of its own.
+ASIDES = frozenset("aside nav footer comment comments replies related".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
-LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+LABEL = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in FURNITURE or (tag == "header" and not in_main):
-        return True
-    if tag in ("body", "html", "article", "main") or "=" not in attributes:
+def page_tags(page: str) -> list[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of each tag; comments have no name, and raw elements end where their content does."""
+    tags, lower, at = [], page.lower(), 0
+    while mark := MARKUP.search(page, at):
+        at, tag = mark.end(), (mark[2] or "").lower()
+        if tag in RAW and not mark[1]:
+            end = lower.find(f"</{tag}", at)
+            at = len(page) if end < 0 else end
+        tags.append((mark.start(), at, tag, bool(mark[1]), mark[3] or ""))
+    return tags
+
+
+def element_ends(tags: list[tuple[int, int, str, bool, str]]) -> dict[int, int]:
+    """For the start tag of each closed element the place of its end tag."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for k, (_, _, tag, closes, attributes) in enumerate(tags):
+        if closes and opened.get(tag):
+            ends[opened[tag].pop()] = k
+        elif not closes and not attributes.endswith("/"):
+            opened.setdefault(tag, []).append(k)
+    return ends
+
+
+def is_furniture(tag: str, attributes: str, in_main: bool, holds_main: bool, after_article: bool) -> bool:
+    """Whether an element is page furniture.  What holds an article is not, except comments and the like that follow one or are in it."""
+    if tag in ("body", "html", "article", "main"):
         return False
-    names = " ".join("".join(m) for m in LABEL.findall(attributes)).lower()
-    return not LABELS.isdisjoint(re.split(r"[^a-z]+", names))
+    names = {tag, *" ".join("".join(m) for m in LABEL.findall(attributes)).lower().split()} if "=" in attributes else {tag}
+    if holds_main:
+        return after_article and not ASIDES.isdisjoint(names)
+    return tag in FURNITURE or (tag == "header" and not in_main) or not LABELS.isdisjoint(names - {tag})
 
 
 def text_blocks(page: str) -> list[tuple[str, bool]]:
     """The text blocks of a page in order, without furniture, and whether each is in its article."""
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
-    lower, at, main, depth, closing = page.lower(), 0, 0, 0, ""
+    tags, at, main, k = page_tags(page), 0, 0, 0
+    ends = element_ends(tags)
+    mains = [n for n, (_, _, tag, closes, _) in enumerate(tags) if tag in ("article", "main") and not closes]
+    article = next((n for n in mains if tags[n][2] == "article"), len(tags))
 
     def close() -> None:
         text = " ".join("".join(parts).split())
@@ -65,31 +96,22 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
             blocks.append((text, main > 0))
         parts.clear()
 
-    while True:
-        mark = MARKUP.search(page, at)
-        if not depth:
-            parts.append(html.unescape(page[at : mark.start() if mark else len(page)]))
-        if not mark:
-            break
-        at, tag = mark.end(), (mark[2] or "").lower()
-        if not tag:
-            continue
-        if depth:
-            if tag == closing and not mark[3].endswith("/"):
-                depth += -1 if mark[1] else 1
-            continue
+    while k < len(tags):
+        start, end, tag, closes, attributes = tags[k]
+        parts.append(html.unescape(page[at:start]))
+        at = end
         if tag == "br":
             parts.append(" ")
-        elif tag in RAW and not mark[1]:
-            end = lower.find(f"</{tag}", at)
-            at = len(page) if end < 0 else end
-        elif not mark[1] and is_furniture(tag, mark[3], main > 0) and f"</{tag}" in lower[at:]:
+        elif not closes and k in ends and is_furniture(tag, attributes, main > 0, bisect_right(mains, k) < bisect_left(mains, ends[k]), article < k):
             close()
-            depth, closing = 1, tag
+            k = ends[k]
+            at = tags[k][1]
         elif tag in BLOCKS:
             close()
             if tag in ("article", "main"):
-                main = max(0, main + (-1 if mark[1] else 1))
+                main = max(0, main + (-1 if closes else 1))
+        k += 1
+    parts.append(html.unescape(page[at:]))
     close()
     return blocks
 

@@ -36,6 +36,16 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert [t for _, t, _ in sorted(texts(spark, [*rows[:2], other]))] == [text.split("\n")[1]] * 2 + ["another page"]
 
 
+def test_wrappers_of_an_article_are_kept():
+    story = "<article><p>story</p></article>"
+    for start in ("<div class='page has-sidebar'>", "<div class='content sidebar'>", "<div id=no-ads role=search>", "<form id=f>"):
+        end = "</form>" if "form" in start else "</div>"
+        assert text_blocks(f"{start}<div class='ad'>buy</div>{story}{end}") == [("story", True)]
+        assert text_blocks(f"<main>{start}{story}{end}</main>") == [("story", True)]
+    assert text_blocks("<div class='no-sidebar'>open</div>") == [("open", False)]
+    assert text_blocks(f"{story}<div id='comments'><article>first!</article></div><aside><article>more</article></aside>") == [("story", True)]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (None, "", "plain"), (4, "u", "<nav>never closed <p>text"), (5, "u", "a < b <"), (6, "u", "<p>" + "long " * 50000), (7, "u", "<script>x")]
     assert sorted(texts(spark, rows), key=str) == sorted([(1, "", 0), (2, "", 0), (None, "plain", 5), (4, "never closed\ntext", 17), (5, "a < b <", 7), (6, ("long " * 50000).strip(), 249999), (7, "", 0)], key=str)

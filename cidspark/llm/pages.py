@@ -19,6 +19,7 @@ import hashlib
 import html
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ RUN = 8
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 # Elements whose content is never text of the page.
 RAW = frozenset("script style noscript template title textarea select button iframe svg math object".split())
+# Those that hold no tags, so that without an end tag they reach to the end of the page.
+UNPARSED = frozenset("script style title textarea iframe".split())
 # Elements and names in class, id or role that mark page furniture.
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 LABELS = frozenset(
@@ -44,30 +47,63 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements whose end tag can be left out: what holds them, and which of them a start tag ends in the same parent.
+CELLS, PARTS = ("td", "th"), ("thead", "tbody", "tfoot")
+PARENTS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), **dict.fromkeys(CELLS, ("tr", *PARTS, "table")), "tr": (*PARTS, "table"), **dict.fromkeys(PARTS, ("table",))}
+ENDED = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), **dict.fromkeys(CELLS, CELLS), "tr": (*CELLS, "tr"), **dict.fromkeys(PARTS, (*CELLS, "tr", *PARTS))}
+CHILDREN = {parent: [tag for tag in PARENTS if parent in PARENTS[tag]] for parents in PARENTS.values() for parent in parents}
+# A last slash that belongs to a value without quotes, so that it does not close the tag.
+VALUE_SLASH = re.compile(r"=\s*[^\s\"']*/\Z")
 LABEL = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def is_empty(attributes: str) -> bool:
+    return attributes.endswith("/") and not VALUE_SLASH.search(attributes)
+
+
 def page_tags(page: str) -> list[tuple[int, int, str, bool, str]]:
     """Start, end, name, whether it closes, and attributes of each tag; comments have no name, and raw elements end where their content does."""
-    tags, lower, at = [], page.lower(), 0
+    tags, lower, at, raw = [], page.lower(), 0, set(RAW)
     while mark := MARKUP.search(page, at):
         at, tag = mark.end(), (mark[2] or "").lower()
-        if tag in RAW and not mark[1]:
+        if tag in raw and not mark[1] and not (tag in ("svg", "math") and is_empty(mark[3])):
             end = lower.find(f"</{tag}", at)
-            at = len(page) if end < 0 else end
+            if end >= 0:
+                at = end
+            elif tag in UNPARSED:
+                at = len(page)
+            else:
+                raw.discard(tag)
         tags.append((mark.start(), at, tag, bool(mark[1]), mark[3] or ""))
     return tags
 
 
-def element_ends(tags: list[tuple[int, int, str, bool, str]]) -> dict[int, int]:
-    """For the start tag of each closed element the place of its end tag."""
-    ends: dict[int, int] = {}
-    opened: dict[str, list[int]] = {}
-    for k, (_, _, tag, closes, attributes) in enumerate(tags):
-        if closes and opened.get(tag):
-            ends[opened[tag].pop()] = k
-        elif not closes and not attributes.endswith("/"):
-            opened.setdefault(tag, []).append(k)
+def element_ends(tags: list[tuple[int, int, str, bool, str]], size: int) -> dict[int, tuple[int, int]]:
+    """For the start tag of each element that ends in a page of ``size`` characters the first tag and character after it."""
+    ends: dict[int, tuple[int, int]] = {}
+    opened: dict[str, list[int]] = defaultdict(list)
+
+    def end(tag: str, after: tuple[int, int], inner: tuple[int, int]) -> None:
+        start = opened[tag].pop()
+        ends[start] = after
+        for child in CHILDREN.get(tag, ()):
+            while opened[child] and opened[child][-1] > start:
+                end(child, inner, inner)
+
+    for k, (start, stop, tag, closes, attributes) in enumerate(tags):
+        here = (k, start)
+        if opened["p"] and tag in BLOCKS and not (closes and tag == "p"):
+            end("p", here, here)
+        if closes:
+            if opened[tag]:
+                end(tag, (k + 1, stop), here)
+        elif not is_empty(attributes):
+            for other in ENDED.get(tag, ()):
+                if opened[other] and opened[other][-1] > max((opened[p][-1] for p in PARENTS[other] if opened[p]), default=-1):
+                    end(other, here, here)
+            opened[tag].append(k)
+    if opened["p"]:
+        end("p", (len(tags), size), (len(tags), size))
     return ends
 
 
@@ -86,7 +122,7 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
     tags, at, main, k = page_tags(page), 0, 0, 0
-    ends = element_ends(tags)
+    ends = element_ends(tags, len(page))
     mains = [n for n, (_, _, tag, closes, _) in enumerate(tags) if tag in ("article", "main") and not closes]
     article = next((n for n in mains if tags[n][2] == "article"), len(tags))
 
@@ -102,10 +138,10 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
         at = end
         if tag == "br":
             parts.append(" ")
-        elif not closes and k in ends and is_furniture(tag, attributes, main > 0, bisect_right(mains, k) < bisect_left(mains, ends[k]), article < k):
+        elif not closes and k in ends and is_furniture(tag, attributes, main > 0, bisect_right(mains, k) < bisect_left(mains, ends[k][0]), article < k):
             close()
-            k = ends[k]
-            at = tags[k][1]
+            k, at = ends[k]
+            continue
         elif tag in BLOCKS:
             close()
             if tag in ("article", "main"):

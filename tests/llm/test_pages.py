@@ -46,6 +46,17 @@ def test_wrappers_of_an_article_are_kept():
     assert text_blocks(f"{story}<div id='comments'><article>first!</article></div><aside><article>more</article></aside>") == [("story", True)]
 
 
+def test_left_out_end_tags_lose_no_text():
+    def kept(page):
+        return [text for text, _ in text_blocks(page)]
+
+    assert kept("<p class='notice'>Text<p>First</p><p>Second</p>") == ["First", "Second"]
+    assert kept("<div><p class=ad>buy</div>rest<p class=ad>buy") == ["rest"]
+    assert kept("<ul><li class='ad'>buy<ul><li>now</ul><li>First<li class=ad>buy</ul>rest<ul><li>Second</li></ul>") == ["First", "rest", "Second"]
+    assert kept("<dl><dt class=ad>buy<dd>First</dl><table><tr><td class=ad>buy<td>Second<tr class=ad><td>buy<tr><td>Third</table>rest") == ["First", "Second", "Third", "rest"]
+    assert kept("a<svg class='i'/>b<math />c<svg><path d=''/><text>x</text></svg>d<svg data-u=/i/>x</svg>e<button>f") == ["abcdef"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (None, "", "plain"), (4, "u", "<nav>never closed <p>text"), (5, "u", "a < b <"), (6, "u", "<p>" + "long " * 50000), (7, "u", "<script>x")]
     assert sorted(texts(spark, rows), key=str) == sorted([(1, "", 0), (2, "", 0), (None, "plain", 5), (4, "never closed\ntext", 17), (5, "a < b <", 7), (6, ("long " * 50000).strip(), 249999), (7, "", 0)], key=str)

@@ -4,7 +4,8 @@ A text is its TF-IDF vector of character 1- to 3-grams, hashed into buckets.
 The weights are learned with the follow-the-regularised-leader rule, whose L1
 penalty leaves most of them at exactly zero, and a temperature fitted on texts
 kept aside turns scores into honest probabilities.  Document frequencies count
-all documents of the training folds; the weights come from a bounded sample.
+all documents of the training folds; the weights come from a bounded sample, in
+which rare languages have as many texts as frequent ones, as far as they have them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.llm import words
-from cidspark.llm.training import fit_in_task, fold, sample_texts
+from cidspark.llm.training import fit_in_task, fold
 
 BUCKETS = 1 << 13
 SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20000
@@ -59,10 +60,12 @@ class LanguageModel:
         return p / p.sum(axis=1, keepdims=True)
 
     def fit(self, texts: list[str], targets: list[str], l1: float = 0.02, l2: float = 0.01, rate: float = 2.0) -> None:
-        """Three passes of FTRL-Proximal; every tenth text is kept aside for the temperature."""
+        """Three passes of FTRL-Proximal; every tenth text of a language is kept aside for the temperature."""
         x = np.concatenate([self.vectors(c) for c in gram_counts(pa.array(texts, pa.string()))])
         y = np.array([self.languages.index(t) for t in targets])
-        aside = np.arange(len(y)) % 10 == 9
+        aside = np.zeros(len(y), bool)
+        for k in range(len(self.languages)):
+            aside[np.flatnonzero(y == k)[9::10]] = True
         z, n = np.zeros(self.weights.shape), np.zeros(self.weights.shape)
         own = np.flatnonzero(~aside)
         for _ in range(3):
@@ -107,10 +110,34 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     return int(held[-1]), held[:-1]
 
 
+def fair_share(counts: list[int], rows: int) -> int:
+    """The most texts that each language can give, if it has them, for ``rows`` texts in all; at least one."""
+    for k, n in enumerate(sorted(counts)):
+        share = rows // (len(counts) - k)
+        if n > share:
+            return max(1, share)
+        rows -= n
+    return max(counts, default=1)
+
+
+def sample_languages(seen: DataFrame, rows: int, chars: int) -> DataFrame:
+    """About ``rows`` rows of ``text`` and ``value``, dealt evenly over the languages; long texts give their first ``chars`` characters.
+
+    A hash of the id draws the texts of each language, so none passes through one
+    task.  The margin of 20 rows makes sure that no language is missed.
+    """
+    counts = seen.groupBy("lang").count().collect()
+    share = fair_share([r["count"] for r in counts], rows)
+    parts = [(r.lang, 1.0 if r["count"] <= share else (share + 20) / r["count"]) for r in counts]
+    drawn = F.broadcast(seen.sparkSession.createDataFrame(parts, "lang string, part double"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 40)) / float(1 << 40)
+    return seen.join(drawn, "lang").where(place < F.col("part")).select(F.substring("text", 1, chars).alias("text"), F.col("lang").alias("value")).repartition(1)
+
+
 def fit_language(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> LanguageModel | None:
     """A model from the training folds; None if they hold no text with a language."""
-    seen = docs.where((fold(4) != 2) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = sample_texts(docs, seen.select("doc_id", F.col("lang").alias("value")), rows, chars)
+    seen = docs.where((fold(4) != 2) & F.col("lang").isNotNull() & (F.length("text") > 0))
+    sample = sample_languages(seen, rows, chars)
     n, held = document_frequencies(seen)
 
     def fit(texts: list[str], langs: list[str]) -> LanguageModel:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from cidspark.llm import language, quality, toxicity
@@ -33,6 +34,19 @@ def test_language(spark):
     assert language.with_language(df.limit(0)).collect() == []
 
 
+def test_rare_language_is_learned(spark):
+    random.seed(3)
+    rows = [(k, prose("ab"[k % 2], 20), "ab"[k % 2]) for k in range(3000)] + [(k, prose("c", 20) * (200 if k % 2 else 1), "c") for k in range(3000, 3012)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language(df, rows=200)
+    assert model.languages == ["a", "b", "c"]
+    random.seed(4)
+    assert [r["lang_pred"] for r in model.predict(pa.array([prose(x) for x in "abc" * 5])).to_pylist()] == list("abc" * 5)
+    seen = language.sample_languages(df, 200, 100).collect()
+    assert sum(r.value == "c" for r in seen) == 12 and len(seen) < 350 and max(len(r.text) for r in seen) == 100
+    assert language.fair_share([5, 1000, 10], 100) == 85 and language.fair_share([1, 2], 100) == 2 and language.fair_share([9] * 9, 3) == 1
+
+
 @pytest.mark.parametrize("kind", ["quality", "toxicity"])
 def test_labelled_classifiers(spark, kind):
     random.seed(2)

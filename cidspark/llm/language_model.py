@@ -10,7 +10,8 @@ The trie has a level of words and a level of followers.  Followers of all words
 form one rising sequence, split by pointers that rise as well, and both are kept
 as Elias-Fano codes in mapped memory.  A follower is found by a successor search
 within its context.  Probabilities are smoothed by absolute discounting and
-stored in one byte each.
+stored in one byte each.  A shard discounts by its own pairs; when texts are
+scored, the discount of the whole corpus takes that one's place.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ START, END = np.uint64(1), np.uint64(2)
 STEP = 0.03  # decades between neighbouring byte codes of a probability
 CHUNKS = "chunk long, doc_id array<long>, held_out array<boolean>, n_tokens array<int>, vocabulary binary, tokens binary"
 ASKED = "shard long, chunk long, words binary, counts binary, n_followers binary, followers binary, pair_counts binary"
-ANSWERS = "shard long, chunk long, n_words long, counts binary, rest binary, found binary"
+ANSWERS = "shard long, chunk long, n_words long, once long, twice long, counts binary, rest binary, found binary"
 
 
 def mapped(data: bytes) -> np.ndarray:
@@ -99,6 +100,11 @@ def decoded(code: np.ndarray) -> np.ndarray:
     return np.where(code > 0, 10.0 ** ((code.astype(np.float64) - 255) * STEP), 0.0)
 
 
+def discount_of(once: int, twice: int) -> float:
+    """The absolute discount, from the number of word pairs seen once and twice."""
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.98)
+
+
 class Trie:
     """Words with their counts, and below each the words that follow it."""
 
@@ -109,8 +115,8 @@ class Trie:
         self.pointers = EliasFano(np.concatenate([[0], kinds.cumsum()]).astype(np.uint64))
         self.followers = EliasFano((context_of.astype(np.uint64) << np.uint64(32)) + follower)
         seen = np.bincount(context_of, counts, len(contexts))
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.98)
+        self.once, self.twice = int((counts == 1).sum()), int((counts == 2).sum())
+        discount = discount_of(self.once, self.twice)
         self.found = coded((counts - discount) / np.maximum(seen[context_of], 1))
         self.rest = coded(np.where(seen > 0, discount * kinds / np.maximum(seen, 1), 1.0))
 
@@ -205,22 +211,30 @@ def answer(table: pa.Table) -> pa.Table:
     out, word, place = [], 0, 0
     for r, w, f in zip(rows, own, followers, strict=True):
         a = at[word : word + len(w)]
-        out.append((r["shard"], r["chunk"], int((totals > 0).sum()), totals[a].tobytes(), trie.rest[a].tobytes(), found[place : place + len(f)].tobytes()))
+        out.append((r["shard"], r["chunk"], int((totals > 0).sum()), trie.once, trie.twice, totals[a].tobytes(), trie.rest[a].tobytes(), found[place : place + len(f)].tobytes()))
         word, place = word + len(w), place + len(f)
     return pa.table([list(x) for x in zip(*out, strict=True)], [c.split()[0] for c in ANSWERS.split(", ")])
 
 
-def finish(shards: int, trained: int, known: int):
-    """Sums the answers over the texts of a chunk."""
+def finish(shards: int, trained: int, known: int, discount: float):
+    """Sums the answers over the texts of a chunk, with one discount for all shards."""
 
     def scored(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = chunks.to_pylist()
         c = read_chunk(row, shards)
         rows = sorted(answers.to_pylist(), key=lambda r: r["shard"])
         counts, rest, found = (np.concatenate([np.frombuffer(r[k], t) for r in rows]) for k, t in (("counts", np.int64), ("rest", np.uint8), ("found", np.uint8)))
+        # Every word has a follower each time it is seen, an end has none, and there are as many starts as ends.
+        seen, end = counts.copy(), c["words"] == END
+        seen[c["words"] == START], seen[end] = counts[end], 0
+        own = np.repeat([discount_of(r["once"], r["twice"]) for r in rows], [len(r["rest"]) for r in rows])
+        rest = np.where(seen > 0, decoded(rest) * discount / own, 1.0)
+        # Pair counts are whole numbers, so the byte codes give back small ones exactly.
+        pair_counts = np.round(decoded(found) * seen[c["context"]] + own[c["context"]])
+        found = np.where(found > 0, (pair_counts - discount) / np.maximum(seen[c["context"]], 1), 0.0)
         base = (counts + 0.1) / (trained + 0.1 * (known + 1))
         word, starts = c["word"], np.concatenate([[0], c["n"].cumsum()[:-1]])
-        p = decoded(found)[c["pair"]] + decoded(rest)[c["context"]][c["pair"]] * base[word]
+        p = found[c["pair"]] + rest[c["context"]][c["pair"]] * base[word]
         add = lambda x: np.add.reduceat(x, starts)
         columns = [row["doc_id"], row["held_out"], c["n"], add((counts[word] > 0).astype(np.int64)), add(np.log10(base)[word]), add(np.log10(np.minimum(p, 1.0)))]
         kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
@@ -249,9 +263,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     shards = everything // SHARD_WORDS + 8
     asked = chunks.mapInArrow(ask(shards), ASKED)
     answers = stored(asked.groupBy("shard").applyInArrow(answer, ANSWERS), "model-answers")
-    known = answers.groupBy("shard").agg(F.max("n_words").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    sums = ("n_words", "once", "twice")
+    known, once, twice = answers.groupBy("shard").agg(*(F.max(c).alias(c) for c in sums)).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in sums)).first()
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(finish(shards, trained, known), result)
+    scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(finish(shards, trained, known, discount_of(once, twice)), result)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")
 
 

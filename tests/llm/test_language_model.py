@@ -53,5 +53,16 @@ def test_followers_of_a_word_sum_to_one():
     assert found[3] == 0 and found.sum() + lm.decoded(trie.rest)[0] == pytest.approx(1, abs=0.05) and lm.decoded(trie.rest)[1] == 1
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    random.seed(6)
+    names = [f"w{k}" for k in range(60)]
+    rows = [(k, " ".join(random.choices(names, [1 / (n + 1) for n in range(60)], k=12))) for k in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    few = {r.doc_id: r.score for r in lm.score_texts(docs).collect()}
+    monkeypatch.setattr(lm, "SHARD_WORDS", 40)
+    many = {r.doc_id: r.score for r in lm.score_texts(docs).collect()}
+    assert len(few) == 150 and many == pytest.approx(few, abs=0.15)
+
+
 def test_empty_table(spark):
     assert lm.score_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -8,7 +8,7 @@ sentinel before each, and the inverse order gives the document back:
     psm    <P>prefix<S>suffix<M>middle
     spm    <S>suffix<P>prefix<M>middle
 
-Only :func:`written` copies text; :func:`digest` hashes an output piece by piece.
+Text is copied only to write an output; its hash takes the pieces one by one.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cidspark.llm.words import text_bytes
+from cidspark.llm.words import slices, text_bytes
 
 SENTINELS = b"<P><M><S>"
 PREFIX, MIDDLE, SUFFIX = range(3)
@@ -29,10 +29,16 @@ ORDERS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 TEXT, MARKS = range(2)
 
 Piece = tuple[int, int, int]
-PIECES = pa.list_(pa.struct([("buffer", pa.int32()), ("start", pa.int64()), ("bytes", pa.int64())]))
-PIECES_DDL = "array<struct<buffer:int,start:bigint,bytes:bigint>>"
-CUT = pa.struct([("n", pa.int64()), ("form", pa.string()), ("prefix_chars", pa.int64()), ("middle_chars", pa.int64()), ("pieces", PIECES)])
-CUT_DDL = f"struct<n:bigint,form:string,prefix_chars:bigint,middle_chars:bigint,pieces:{PIECES_DDL}>"
+EXAMPLE = {
+    "n": pa.int64(),
+    "form": pa.string(),
+    "prefix_chars": pa.int64(),
+    "middle_chars": pa.int64(),
+    "pieces": pa.list_(pa.struct([("buffer", pa.int32()), ("start", pa.int64()), ("bytes", pa.int64())])),
+    "output": pa.binary(),
+    "output_sha256": pa.string(),
+}
+EXAMPLE_DDL = "n bigint, form string, prefix_chars bigint, middle_chars bigint, pieces array<struct<buffer:int,start:bigint,bytes:bigint>>, output string, output_sha256 string"
 
 
 def cut(pieces: list[Piece], at: int) -> tuple[list[Piece], list[Piece]]:
@@ -76,112 +82,88 @@ def each_text(texts: pa.Array) -> Iterator[memoryview]:
         yield view[a:b]
 
 
-def stretches(text: memoryview, pieces: list[dict]) -> Iterator[memoryview]:
+def stretches(text: memoryview, pieces: list[Piece]) -> Iterator[memoryview]:
     """The bytes that the pieces stand for, in order."""
-    for piece in pieces:
-        source = text if piece["buffer"] == TEXT else memoryview(SENTINELS)
-        yield source[piece["start"] : piece["start"] + piece["bytes"]]
+    for buffer, start, size in pieces:
+        source = text if buffer == TEXT else memoryview(SENTINELS)
+        yield source[start : start + size]
 
 
-def named(pieces: list[Piece]) -> list[dict]:
-    return [{"buffer": b, "start": int(s), "bytes": int(n)} for b, s, n in pieces if n]
+def digest(text: memoryview, pieces: list[Piece]) -> str:
+    """SHA-256 of what a piece table stands for, without putting it together."""
+    state = hashlib.sha256()
+    for stretch in stretches(text, pieces):
+        state.update(stretch)
+    return state.hexdigest()
 
 
-def cut_text(text: memoryview, draws: list[int], transformed: int, suffix_first: int) -> dict:
-    """Lines, form and piece table of one document."""
+def example(text: memoryview, draws: list[int], transformed: int, suffix_first: int) -> dict:
+    """One document as an example: its lines, form, piece table, output and hash."""
     data = np.frombuffer(text, np.uint8)
     ends = np.append(0, np.flatnonzero(data == 10) + 1)
     if ends[-1] < len(data):
         ends = np.append(ends, len(data))
-    n, whole = len(ends) - 1, [(TEXT, 0, len(data))]
+    n, pieces, form, chars = len(ends) - 1, [(TEXT, 0, len(data))], "plain", (None, None)
     raw = bytes(text)
-    if not n or draws[2] % 100 >= transformed or any(SENTINELS[k : k + 3] in raw for k in (0, 3, 6)):
-        return {"n": n, "form": "plain", "prefix_chars": None, "middle_chars": None, "pieces": named(whole)}
-    low, high = sorted(int(ends[d % (n + 1)]) for d in draws[:2])
-    prefix, rest = cut(whole, low)
-    middle, suffix = cut(rest, high - low)
-    form = "spm" if draws[3] % 100 < suffix_first else "psm"
-    first = (data & 0xC0) != 0x80
+    if n and draws[2] % 100 < transformed and not any(SENTINELS[k : k + 3] in raw for k in (0, 3, 6)):
+        low, high = sorted(int(ends[d % (n + 1)]) for d in draws[:2])
+        prefix, rest = cut(pieces, low)
+        middle, suffix = cut(rest, high - low)
+        form = "spm" if draws[3] % 100 < suffix_first else "psm"
+        pieces = arranged([prefix, middle, suffix], form)
+        starts = (data & 0xC0) != 0x80
+        chars = int(starts[:low].sum()), int(starts[low:high].sum())
     return {
         "n": n,
         "form": form,
-        "prefix_chars": int(first[:low].sum()),
-        "middle_chars": int(first[low:high].sum()),
-        "pieces": named(arranged([prefix, middle, suffix], form)),
+        "prefix_chars": chars[0],
+        "middle_chars": chars[1],
+        "pieces": [{"buffer": buffer, "start": start, "bytes": size} for buffer, start, size in pieces if size],
+        "output": b"".join(stretches(text, pieces)),
+        "output_sha256": digest(text, pieces),
     }
 
 
-def piece_tables(docs: DataFrame, seed: int = 7, transformed: int = 100, suffix_first: int = 50) -> DataFrame:
-    """The piece table of each document, cut at two line ends drawn from its id.
+def middle_examples(docs: DataFrame, seed: int = 7, transformed: int = 100, suffix_first: int = 50) -> DataFrame:
+    """Each document as a fill-in-the-middle example, cut at two line ends drawn from its id.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored and repeated rows
     stay.  Of 100 documents about ``transformed`` are rearranged, ``suffix_first`` of
     100 of these as ``spm``.  NULL text is empty.  Empty texts and texts that hold a
     sentinel are left ``plain``.  A NULL ``doc_id`` draws like an empty one.
 
-    Returns ``doc_id``, ``text``, ``n`` (lines), ``form``, ``prefix_chars``, ``middle_chars``
-    (code points; NULL if plain) and ``pieces``.
+    Returns ``doc_id``, ``n`` (lines), ``form``, ``prefix_chars`` and ``middle_chars`` (code points;
+    NULL if plain), ``pieces``, ``output`` and ``output_sha256``.
     """
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     digits = F.sha2(name.cast("binary"), 256)
     draws = F.array(*(F.conv(F.substring(digits, 8 * k + 1, 8), 16, 10).cast("bigint") for k in range(4)))
 
-    def cut_texts(texts: pa.Array, drawn: pa.Array) -> pa.Array:
-        rows = zip(each_text(texts), drawn.to_pylist(), strict=True)
-        return pa.array([cut_text(text, d, transformed, suffix_first) for text, d in rows], CUT)
-
-    cut_texts.__annotations__ = {"texts": pa.Array, "drawn": pa.Array, "return": pa.Array}
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.arrow_udf(cut_texts, CUT_DDL)(text, draws).alias("_cut")).select("doc_id", "text", "_cut.*")
-
-
-def written(text: Column, pieces: Column) -> Column:
-    """The output that a piece table stands for, as text."""
-
-    def write(texts: pa.Array, tables: pa.Array) -> pa.Array:
-        out = [b"".join(stretches(t, p)) for t, p in zip(each_text(texts), tables.to_pylist(), strict=True)]
-        return pa.array(out, pa.binary()).cast(pa.string())
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            rows = zip(each_text(part.column("text")), part.column("draws").to_pylist(), strict=True)
+            made = [example(text, drawn, transformed, suffix_first) for text, drawn in rows]
+            columns = {name: pa.array([row[name] for row in made], kind) for name, kind in EXAMPLE.items()}
+            columns["output"] = columns["output"].cast(pa.string())
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), **columns})
 
-    write.__annotations__ = {"texts": pa.Array, "tables": pa.Array, "return": pa.Array}
-    return F.arrow_udf(write, "string")(text, pieces)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", draws.alias("draws")).mapInArrow(make, f"doc_id {kind}, {EXAMPLE_DDL}")
 
 
-def restoring_pieces(output: Column, form: Column) -> Column:
-    """The piece table over an output's own text that gives the document back."""
+def restored(output: Column, form: Column) -> Column:
+    """The document that an output was made from, by its form."""
 
     def restore(outputs: pa.Array, forms: pa.Array) -> pa.Array:
-        return pa.array([named(restoring(bytes(t), f)) for t, f in zip(each_text(outputs), forms.to_pylist(), strict=True)], PIECES)
+        texts = (b"".join(stretches(text, restoring(bytes(text), form))) for text, form in zip(each_text(outputs), forms.to_pylist(), strict=True))
+        return pa.array(texts, pa.binary()).cast(pa.string())
 
     restore.__annotations__ = {"outputs": pa.Array, "forms": pa.Array, "return": pa.Array}
-    return F.arrow_udf(restore, PIECES_DDL)(output, form)
-
-
-def digest(text: Column, pieces: Column) -> Column:
-    """SHA-256 of what a piece table stands for, without putting it together."""
-
-    def stream(texts: pa.Array, tables: pa.Array) -> pa.Array:
-        out = []
-        for text, table in zip(each_text(texts), tables.to_pylist(), strict=True):
-            state = hashlib.sha256()
-            for stretch in stretches(text, table):
-                state.update(stretch)
-            out.append(state.hexdigest())
-        return pa.array(out, pa.string())
-
-    stream.__annotations__ = {"texts": pa.Array, "tables": pa.Array, "return": pa.Array}
-    return F.arrow_udf(stream, "string")(text, pieces)
+    return F.arrow_udf(restore, "string")(output, form)
 
 
 def middle_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Form and hashes of every document as a fill-in-the-middle example and restored from it."""
-    made = piece_tables(spark.read.parquet(f"{folder}/documents.parquet"))
-    made = made.withColumn("output", written(F.col("text"), F.col("pieces")))
-    return made.select(
-        "doc_id",
-        "n",
-        "form",
-        "prefix_chars",
-        "middle_chars",
-        digest(F.col("text"), F.col("pieces")).alias("output_sha256"),
-        digest(F.col("output"), restoring_pieces(F.col("output"), F.col("form"))).alias("restored_sha256"),
-    )
+    made = middle_examples(spark.read.parquet(f"{folder}/documents.parquet"))
+    back = F.sha2(restored(F.col("output"), F.col("form")).cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", back.alias("restored_sha256"))

@@ -28,21 +28,18 @@ def sliced(doc_id, text: str) -> tuple:
 def test_outputs_and_round_trip(spark):
     rows = [(i, text, "x") for i, text in enumerate(TEXTS * 4)] + [(None, "a\nb", "x"), (0, "a\nb", "x"), (0, "a\nb", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, pieces string")
-    output = fim.written(F.col("text"), F.col("pieces"))
-    made = fim.piece_tables(docs).withColumn("output", output).withColumn("hash", fim.digest(F.col("text"), F.col("pieces")))
-    back = fim.written(F.col("output"), fim.restoring_pieces(F.col("output"), F.col("form")))
-    made = made.withColumn("back", back).collect()
+    made = fim.middle_examples(docs).withColumn("back", fim.restored(F.col("output"), F.col("form"))).collect()
     want = sorted((str(i), text or "", *sliced(i, text or "")) for i, text, _ in rows)
-    assert sorted((str(r.doc_id), r.text, r.n, r.form, r.prefix_chars, r.middle_chars, r.output) for r in made) == want
-    assert all(r.back == r.text and r.hash == hashlib.sha256(r.output.encode()).hexdigest() for r in made)
+    assert sorted((str(r.doc_id), r.back, r.n, r.form, r.prefix_chars, r.middle_chars, r.output) for r in made) == want
+    assert all(r.output_sha256 == hashlib.sha256(r.output.encode()).hexdigest() for r in made)
     assert {r.form for r in made} == {"plain", "psm", "spm"}
 
 
 def test_shares_and_empty_tables(spark):
     docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("a\nb\nc").alias("text"))
-    assert {r.form for r in fim.piece_tables(docs, transformed=0).collect()} == {"plain"}
-    assert {r.form for r in fim.piece_tables(docs, suffix_first=0).collect()} == {"psm"}
-    assert fim.piece_tables(docs.limit(0)).collect() == []
+    assert {r.form for r in fim.middle_examples(docs, transformed=0).collect()} == {"plain"}
+    assert {r.form for r in fim.middle_examples(docs, suffix_first=0).collect()} == {"psm"}
+    assert fim.middle_examples(docs.limit(0)).collect() == []
 
 
 def test_cut_splits_the_piece_across_the_place():

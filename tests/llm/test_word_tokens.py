@@ -13,6 +13,7 @@ from cidspark.llm import word_tokens
 TEXTS = [
     None, "", " \t\n", "It's 2024, don't!", "ÉCOLE Straße ΣΑΣ İstanbul", "é ́x", "a b c\u0085d",
     "<|endoftext|>x<|startoftext|> y <|ENDOFTEXT|>", "日本語 テスト 🙂👍🏽", "".join(map(chr, range(1, 128))), "a\x1cb\x1fc", "word" * 3000, "the the cat " * 9,
+    "('s) x's.'s \"dog's\"; 'tis a=\u0338b 1\u0301 2's <b>'ll|'re", "=\u0338 <\u0338 a\u0301. e\u0301'd",
 ]
 
 

@@ -6,14 +6,17 @@ rather than read as text::
 
     from cidspark import api
     reports = api.ReportFiles(spark, plain="/landing/*/*.CSV", archives="/landing/*/*.zip")
-    rows = reports.rows()                                   # one row per D record
+    reports.rows                                            # one row per D record
     api.register_all_reports(reports).show()                # one SQL view per key
     chunks = reports.chunks(max_rows=50000)                 # the nested chunk table
 
-``where`` arguments take a Column over the header columns (system,
-report_id, report_from, report_to, publish_datetime, id1, id2, id3): the
-header of every file is decoded first and the lines of other files are
-removed before any of them is split.
+A read can be narrowed before anything else is asked of it.  Files that a header
+condition rejects are opened for their first line only and are absent from every
+later scan::
+
+    recent = reports.where(files=F.col("report_id") == "DISPATCHIS", sections=F.col("report_version") >= 4)
+    api.get_report(recent, "DISPATCH", "PRICE", 4)
+    api.register_all_reports(recent)
 """
 
 from __future__ import annotations
@@ -25,112 +28,57 @@ from pyspark.sql import functions as F
 
 from cidspark.operators import chunks as chunk_ops
 from cidspark.operators import decode, reports
-from cidspark.operators.reports import Key, Layout
+from cidspark.operators.report_read import ReportRead
 from cidspark.sources.archives import archive_lines, list_archives
-from cidspark.sources.lines import LINE_COLUMNS, read_text_lines
+from cidspark.sources.lines import LINE_COLUMNS, escape_glob, first_lines, no_lines, read_text_lines
+
+Paths = str | list[str] | None
 
 
-class ReportFiles:
+class ReportFiles(ReportRead):
     """Plain and zipped report files decoded in one plan.
 
     ``mode="drop"`` leaves malformed lines and unreadable archives out;
     ``mode="strict"`` raises on them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        plain: str | list[str] | None = None,
-        archives: str | list[str] | None = None,
-        mode: str = "drop",
-    ):
+    def __init__(self, spark: SparkSession, plain: Paths = None, archives: Paths = None, mode: str = "drop"):
         if plain is None and archives is None:
             raise ValueError("give plain report files, archives or both")
-        decode.check_mode(mode)
-        self.spark = spark
+        super().__init__(spark, mode)
         self.plain = plain
         self.archives = archives
-        self.mode = mode
-        self._layouts: dict[Key, Layout] = {}
 
     @cached_property
     def archive_listing(self) -> DataFrame | None:
-        return None if self.archives is None else list_archives(self.spark, self.archives)
+        return list_archives(self.spark, self.archives) if self.archives else None
 
     @cached_property
     def lines(self) -> DataFrame:
-        parts = []
-        if self.plain is not None:
-            parts.append(read_text_lines(self.spark, self.plain))
-        if self.archives is not None:
-            parts.append(archive_lines(self.archive_listing, self.mode).select(*LINE_COLUMNS).persist())
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    @cached_property
-    def good(self) -> DataFrame:
-        return decode.good_lines(self.lines, self.mode)
+        found = read_text_lines(self.spark, self.plain) if self.plain else no_lines(self.spark)
+        if self.archive_listing is None:
+            return found
+        return found.unionByName(archive_lines(self.archive_listing, self.mode).select(*LINE_COLUMNS).persist())
+
+    def where_files(self, predicate: Column) -> ReportFiles:
+        """The files whose header satisfies ``predicate``.
+
+        Every file is opened for its first line.  The paths that pass come to the driver,
+        which lists all files in any case, and only these are read after that.
+        """
+        heads = first_lines(self.spark, self.plain) if self.plain else no_lines(self.spark)
+        if self.archive_listing is not None:
+            heads = heads.unionByName(archive_lines(self.archive_listing, self.mode, first_only=True).select(*LINE_COLUMNS))
+        passed = decode.files(decode.good_lines(heads, self.mode)).where(predicate).select("original_filename", "source").distinct().collect()
+        plain, archives = ([escape_glob(r.original_filename) for r in passed if r.source == source] for source in ("plain", "zip"))
+        return ReportFiles(self.spark, plain, archives, self.mode)
 
     @cached_property
-    def meta(self) -> DataFrame:
-        meta = decode.section_meta(self.good).persist()
-        self.meta_size = decode.meta_bytes(meta)
-        return meta
-
-    def files(self) -> DataFrame:
-        """Header columns of every file (one row per file with a header)."""
-        return decode.files(self.good)
-
-    def sections(self) -> DataFrame:
-        """Every ``I`` record with its file's header columns."""
-        return self.meta
-
-    def rows(self, where: Column | None = None) -> DataFrame:
-        """One row per ``D`` record: the fourteen scan columns, ``line_no``, ``source``."""
-        lines, meta = self.lines, self.meta
-        if where is not None:
-            keep = self.files().where(where).select(F.col("original_filename").alias("_keep"))
-            lines = lines.join(keep, F.col("file_path") == F.col("_keep"), "left_semi")
-            meta = meta.join(keep, F.col("file_path") == F.col("_keep"), "left_semi")
-        small = self.meta_size <= decode.BROADCAST_BYTES
-        out = decode.rows(lines, self.mode, meta=meta, broadcast_meta=small)
-        return out if where is None else out.where(where)
-
-    def sections_counted(self) -> DataFrame:
-        return decode.sections_with_counts(self.lines, self.rows(), self.mode, meta=self.meta)
-
-    def layouts(self, keys: list[Key] | None = None) -> dict[Key, Layout]:
-        """Column layouts of report keys (a few rows per key reach the driver)."""
-        wanted = None if keys is None else [k for k in keys if k not in self._layouts]
-        if wanted is None or wanted:
-            opened = self.meta.select(*decode.KEY, "column_headers").distinct()
-            if wanted:
-                opened = opened.where(reports.keys_filter(wanted))
-            variants = reports.header_variants(self.sections_counted())
-            multi = {
-                (r[0], r[1], r[2])
-                for r in opened.groupBy(*decode.KEY).count().where(F.col("count") > 1).collect()
-            }
-            single = [{**r.asDict(), "n_rows": 0} for r in opened.collect() if (r[0], r[1], r[2]) not in multi]
-            counted = []
-            if multi:
-                counted = [
-                    r.asDict()
-                    for r in variants.where(reports.keys_filter(list(multi)))
-                    .select(*decode.KEY, "column_headers", "n_rows")
-                    .collect()
-                ]
-            self._layouts.update(reports.layouts(single + counted))
-        return dict(self._layouts)
-
     def sizes(self) -> DataFrame:
         """Stored size of every file: bytes as stored (compressed for archives)."""
-        parts = []
-        if self.plain is not None:
-            listed = self.spark.read.format("binaryFile").load(self.plain).select("path", "length")
-            parts.append(listed)
+        parts = [self.spark.createDataFrame([], "path string, length bigint")]
+        if self.plain:
+            parts.append(self.spark.read.format("binaryFile").load(self.plain).select("path", "length"))
         if self.archive_listing is not None:
             parts.append(self.archive_listing.select("path", "length"))
         out = parts[0]
@@ -141,33 +89,23 @@ class ReportFiles:
             F.col("length").alias("file_size"),
         )
 
-    def chunks(
-        self,
-        max_rows: int = 50000,
-        min_split_bytes: int = 1048576,
-        schema=None,
-    ) -> DataFrame:
+    def chunks(self, max_rows: int = 50000, min_split_bytes: int = 1048576, schema=None) -> DataFrame:
         """The fourteen-column chunk table; ``schema`` renames and retypes it."""
-        table = chunk_ops.chunks(
-            self.rows(), self.sections_counted(), self.files(), self.sizes(), max_rows, min_split_bytes
-        )
-        table = table.select(*chunk_ops.CHUNK_COLUMNS)
+        table = chunk_ops.chunks(self, self.sizes, max_rows, min_split_bytes).select(*chunk_ops.CHUNK_COLUMNS)
         return table if schema is None else chunk_ops.with_schema(table, schema)
 
 
-def get_report(files: ReportFiles, report_type: str, report_subtype: str, report_version: int, keep=()) -> DataFrame:
+def get_report(read: ReportRead, report_type: str, report_subtype: str, report_version: int, keep=()) -> DataFrame:
     """One report as a flat table named by its ``I`` record."""
-    key = (report_type, report_subtype, int(report_version))
-    return reports.extract_report(files.rows(), files.layouts([key]), *key, keep=keep)
+    return read.report(report_type, report_subtype, report_version, keep)
 
 
-def list_reports(files: ReportFiles) -> DataFrame:
+def list_reports(read: ReportRead) -> DataFrame:
     """Distinct report keys with the number of files opening them."""
-    opened = files.meta.select(F.col("file_path").alias("original_filename"), *decode.KEY)
+    opened = read.meta.select(F.col("file_path").alias("original_filename"), *decode.KEY)
     return reports.list_reports(opened)
 
 
-def register_all_reports(files: ReportFiles) -> DataFrame:
+def register_all_reports(read: ReportRead) -> DataFrame:
     """Register a temp view per report key; return the views and their sizes."""
-    variants = reports.header_variants(files.sections_counted())
-    return reports.register_report_views(files.spark, files.rows(), variants, files.layouts())
+    return read.register_views()

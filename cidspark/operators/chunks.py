@@ -5,15 +5,15 @@ data rows nested in line order - the fourteen-column layout that loads
 reports in pieces of at most ``max_rows`` rows.  Files smaller than
 ``min_split_bytes`` keep each section whole.
 
-Rows are numbered 1..n within (file, key, column list) in line order without
-ever sending a whole section to one task: lines are first grouped into
-blocks of :data:`BLOCK_LINES` consecutive line numbers, rows are counted per
-block (a small aggregate), running totals over each section's blocks give
-every block its first row number, and a window ranks rows only within their
-block.  Chunk numbers therefore depend only on the data, never on how the
-input was split into tasks.  Building a chunk's nested array is the one
-step that gathers rows, and a chunk holds at most ``max_rows`` of them (or
-one small file's section).
+Everything rests on the section index (:func:`chunk_index`): one small row per chunk
+with its first line and its number of rows.  It is built from line numbers alone.  Rows
+are counted per block of :data:`BLOCK_LINES` lines, running totals give the number of
+each block's first row, and only in the blocks where a chunk begins are rows ranked to
+find that line.  Counting chunks needs no more than the index.  The nested table joins
+the data rows to it by line range, so every row is decoded once and goes straight to
+its chunk.  Sections are named by file and first line; no column list is ever a key.
+
+Chunk numbers depend only on the data, never on how the input was split into tasks.
 """
 
 from __future__ import annotations
@@ -21,99 +21,92 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cidspark.operators.decode import HEADER_COLUMNS, KEY
+from cidspark.operators.decode import BROADCAST_BYTES, HEADER_COLUMNS, KEY
+from cidspark.operators.report_read import ReportRead
 
-BLOCK_LINES = 65536
-SECTION = ["original_filename", *KEY, "column_headers"]
+BLOCK_LINES = 8192
+SECTION = ["original_filename", "section_line"]
 CHUNK_COLUMNS = ["original_filename", *HEADER_COLUMNS, *KEY, "column_headers", "data"]
 
 
-def number_rows(rows_df: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add ``row_no``: 1..n within each file, key and column list, in line order."""
-    blocked = rows_df.withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
-    counts = blocked.groupBy(*SECTION, "_block").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*SECTION).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *SECTION, "_block", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
-    )
-    in_block = Window.partitionBy(*SECTION, "_block").orderBy("line_no")
-    ranked = blocked.withColumn("_rank", F.row_number().over(in_block))
-    return ranked.join(offsets, [*SECTION, "_block"]).select(
-        *[c for c in rows_df.columns],
-        (F.col("_offset") + F.col("_rank")).alias("row_no"),
-    )
+def split_sections(read: ReportRead, sizes: DataFrame, max_rows: int, min_split_bytes: int) -> DataFrame:
+    """Sections that need more than one chunk, by blocks of lines.
+
+    Returns the section, ``block``, ``n`` (its rows in the block) and ``before`` (its rows in
+    earlier blocks).
+    """
+    large = sizes.where(F.col("file_size") >= min_split_bytes).select("original_filename")
+    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
+    counts = read.rows.join(large, "original_filename", "left_semi").groupBy(*SECTION, block).agg(F.count(F.lit(1)).alias("n"))
+    section = Window.partitionBy(*SECTION)
+    before = F.sum("n").over(section.orderBy("block")) - F.col("n")
+    return counts.withColumn("before", before).withColumn("total", F.sum("n").over(section)).where(F.col("total") > max_rows).drop("total")
 
 
-def chunk_rows(
-    rows_df: DataFrame,
-    sizes: DataFrame,
-    max_rows: int = 50000,
-    min_split_bytes: int = 1048576,
-) -> DataFrame:
-    """Rows with ``row_no`` and ``chunk_no`` assigned.
+def chunk_index(read: ReportRead, sizes: DataFrame, max_rows: int = 50000, min_split_bytes: int = 1048576) -> DataFrame:
+    """One row per chunk: its section, ``chunk_no``, ``from_line``, ``to_line`` and ``n_rows``.
 
-    ``sizes`` has ``original_filename`` and ``file_size`` (bytes as stored:
-    compressed for an archive).  A file of unknown size keeps its sections
-    whole.
+    ``sizes`` has ``original_filename`` and ``file_size`` (bytes as stored: compressed for
+    an archive).  A file of unknown size keeps its sections whole, and a section
+    without data rows is one empty chunk.  ``to_line`` is the next chunk's first line.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
-    numbered = number_rows(rows_df)
-    with_size = numbered.join(sizes.select("original_filename", "file_size"), "original_filename", "left")
-    split = F.coalesce(F.col("file_size") >= F.lit(min_split_bytes), F.lit(False))
-    chunk = F.when(split, F.floor((F.col("row_no") - 1) / F.lit(max_rows)) + 1).otherwise(F.lit(1))
-    return with_size.withColumn("chunk_no", chunk.cast("int"))
-
-
-def chunks(
-    rows_df: DataFrame,
-    sections_counted: DataFrame,
-    files_df: DataFrame,
-    sizes: DataFrame,
-    max_rows: int = 50000,
-    min_split_bytes: int = 1048576,
-) -> DataFrame:
-    """The chunk table: one row per file, key, column list and chunk.
-
-    ``sections_counted`` lists every section (with ``n_rows``) so that a
-    section without data rows still gives one chunk with ``data = []``.
-    ``files_df`` supplies the header columns of such sections.
-    Returns the fourteen chunk columns plus ``chunk_no``.
-    """
-    chunked = chunk_rows(rows_df, sizes, max_rows, min_split_bytes)
-    grouped = chunked.groupBy(*SECTION, "chunk_no").agg(
-        *[F.first(c).alias(c) for c in HEADER_COLUMNS],
-        F.sort_array(F.collect_list(F.struct("row_no", "datarow"))).alias("_items"),
+    blocks = split_sections(read, sizes, max_rows, min_split_bytes)
+    # Row numbers 1, max_rows + 1, ... begin a chunk; rank rows only where one of them lies.
+    begins = F.ceil(F.col("before") / max_rows) * max_rows < F.col("before") + F.col("n")
+    lines = read.rows.select(*SECTION, "line_no", F.floor(F.col("line_no") / BLOCK_LINES).alias("block"))
+    ranked = lines.join(blocks.where(begins), [*SECTION, "block"]).withColumn(
+        "row_no", F.col("before") + F.row_number().over(Window.partitionBy(*SECTION, "block").orderBy("line_no")) - 1
     )
-    full = grouped.select(
-        *CHUNK_COLUMNS[:-1],
-        F.transform("_items", lambda x: x["datarow"]).alias("data"),
-        "chunk_no",
+    starts = ranked.where(F.col("row_no") % max_rows == 0).select(
+        *SECTION, (F.col("row_no") / max_rows + 1).cast("int").alias("chunk_no"), F.col("line_no").alias("from_line")
     )
-    empty = (
-        sections_counted.where(F.col("n_rows") == 0)
-        .select(*SECTION)
-        .join(files_df.select("original_filename", *HEADER_COLUMNS), "original_filename", "left")
-        .select(
-            *CHUNK_COLUMNS[:-1],
-            F.array().cast("array<array<string>>").alias("data"),
-            F.lit(1).alias("chunk_no"),
-        )
+    ends = starts.withColumn("to_line", F.lead("from_line").over(Window.partitionBy(*SECTION).orderBy("chunk_no")))
+    left = F.col("n_rows") - (F.col("chunk_no") - 1) * max_rows
+    return read.sections_counted.join(ends, SECTION, "left").select(
+        *SECTION,
+        F.coalesce("chunk_no", F.lit(1)).alias("chunk_no"),
+        F.coalesce("from_line", F.lit(0)).cast("bigint").alias("from_line"),
+        "to_line",
+        F.when(F.col("chunk_no").isNull(), F.col("n_rows")).otherwise(F.least(left, F.lit(max_rows))).cast("bigint").alias("n_rows"),
     )
-    return full.unionByName(empty)
 
 
-def rows_per_chunk(chunks_df: DataFrame) -> DataFrame:
-    """Data rows in each chunk, numbered in line order within its section."""
-    return chunks_df.select(
-        "original_filename",
-        *KEY,
-        "column_headers",
-        F.col("chunk_no").cast("int").alias("chunk_no"),
-        F.size("data").cast("bigint").alias("n_rows"),
+def chunks(read: ReportRead, sizes: DataFrame, max_rows: int = 50000, min_split_bytes: int = 1048576) -> DataFrame:
+    """The chunk table with its chunk numbers: one row per file, key, column list and chunk.
+
+    A section without data rows gives one chunk with ``data = []``.  Building a
+    chunk's nested array is the one step that gathers rows, and a chunk holds at most
+    ``max_rows`` of them (or one small file's section).
+    """
+    index = chunk_index(read, sizes, max_rows, min_split_bytes).persist()
+    (held,) = index.agg(F.coalesce(F.sum(F.length("original_filename") + 64), F.lit(0))).first()
+    small = held <= BROADCAST_BYTES
+    ranges = index.select(F.col("original_filename").alias("_file"), F.col("section_line").alias("_section"), "chunk_no", "from_line", "to_line")
+    inside = (
+        (F.col("original_filename") == F.col("_file"))
+        & (F.col("section_line") == F.col("_section"))
+        & (F.col("line_no") >= F.col("from_line"))
+        & (F.col("to_line").isNull() | (F.col("line_no") < F.col("to_line")))
+    )
+    placed = read.rows.select(*SECTION, "line_no", "datarow").join(F.broadcast(ranges) if small else ranges, inside)
+    nested = placed.groupBy(*SECTION, "chunk_no").agg(F.sort_array(F.collect_list(F.struct("line_no", "datarow"))).alias("_items"))
+    opened = read.meta.where(F.col("i_line") == F.col("section_line")).withColumnRenamed("file_path", "original_filename")
+    opened = opened.select(*SECTION, *HEADER_COLUMNS, *KEY, "column_headers").dropDuplicates(SECTION)
+    known = index.select(*SECTION, "chunk_no").join(opened, SECTION)
+    return known.join(nested, [*SECTION, "chunk_no"], "left").select(
+        *CHUNK_COLUMNS[:-1], F.coalesce(F.col("_items.datarow"), F.array().cast("array<array<string>>")).alias("data"), "chunk_no"
     )
 
 
+def rows_per_chunk(read: ReportRead, sizes: DataFrame, max_rows: int = 50000, min_split_bytes: int = 1048576) -> DataFrame:
+    """Data rows in each chunk, numbered in line order within its section."""
+    index = chunk_index(read, sizes, max_rows, min_split_bytes)
+    named = read.sections_counted.select(*SECTION, *KEY, "column_headers")
+    return index.join(named, SECTION).select("original_filename", *KEY, "column_headers", "chunk_no", index.n_rows)
+
+
 def explode_rows(chunks_df: DataFrame) -> DataFrame:
     """One row per data row of the chunk table (empty chunks give none)."""
     return chunks_df.select(

@@ -187,9 +187,11 @@ def files(lines: DataFrame) -> DataFrame:
 def sections(good: DataFrame) -> DataFrame:
     """Every ``I`` record of decodable lines, with the next ``I`` line of its key.
 
-    Columns: ``file_path``, ``i_line``, the key, ``column_headers`` and
-    ``next_i_line`` (NULL for the last opening of the key in the file).
-    The window runs over ``I`` records only - a few per file.
+    Columns: ``file_path``, ``i_line``, the key, ``column_headers``, ``next_i_line``
+    (NULL for the last opening of the key in the file) and ``section_line``: the
+    first line that opens the key with these columns.  With the file it names a
+    section in one number.  The windows run over ``I`` records only - a few per
+    file - and share one shuffle.
     """
     i = good.where(F.col("tag") == "I").select(
         "file_path", "source", F.col("line_no").alias("i_line"), split_fields("value").alias("f")
@@ -204,7 +206,8 @@ def sections(good: DataFrame) -> DataFrame:
         fields_from("f", 5).alias("column_headers"),
     )
     w = Window.partitionBy("file_path", *KEY).orderBy("i_line")
-    return i.withColumn("next_i_line", F.lead("i_line").over(w))
+    same = Window.partitionBy("file_path", *KEY, "column_headers")
+    return i.withColumn("next_i_line", F.lead("i_line").over(w)).withColumn("section_line", F.min("i_line").over(same))
 
 
 def data_lines(good: DataFrame) -> DataFrame:
@@ -241,7 +244,8 @@ def rows(
     """Decode ``lines`` into one row per ``D`` record.
 
     Columns: the fourteen scan columns (see :data:`SCAN_COLUMNS`) plus
-    ``line_no`` (position in the file or archive member) and ``source``.
+    ``line_no`` (position in the file or archive member), ``source`` and
+    ``section_line`` (see :func:`sections`).
     Filters on the report key or on header columns placed on the result are
     pushed by Catalyst below the join; filters on the key are applied before
     any line is split.
@@ -290,6 +294,7 @@ def rows(
         fields_from(split_fields(F.col("d.value")), 5).alias("datarow"),
         F.col("d.line_no").alias("line_no"),
         F.col("d.source").alias("source"),
+        F.col("m.section_line").alias("section_line"),
     )
 
 
@@ -305,20 +310,19 @@ def sections_with_counts(
 
     Sections whose ``I`` record has no kept ``D`` record are included with
     ``n_rows = 0``; a key re-opened with identical columns is one section.
+    Rows are counted by file and ``section_line``, so no column list is shuffled
+    with them.
     """
     if meta is None:
         meta = sections(good_lines(lines, mode))
-    opened = meta.select(
-        F.col("file_path").alias("original_filename"), *KEY, "column_headers"
-    ).distinct()
-    counted = rows_df.groupBy("original_filename", *KEY, "column_headers").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    return opened.join(
-        counted, ["original_filename", *KEY, "column_headers"], "left"
-    ).select(
+    opened = meta.where(F.col("i_line") == F.col("section_line")).select(
+        F.col("file_path").alias("original_filename"), "section_line", *KEY, "column_headers"
+    ).dropDuplicates(["original_filename", "section_line"])
+    counted = rows_df.groupBy("original_filename", "section_line").agg(F.count(F.lit(1)).alias("n_rows"))
+    return opened.join(counted, ["original_filename", "section_line"], "left").select(
         "original_filename",
         *KEY,
         "column_headers",
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        "section_line",
     )

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.operators.decode import KEY
@@ -62,18 +62,6 @@ def header_variants(sections_counted: DataFrame) -> DataFrame:
     )
 
 
-def majority_headers(variants: DataFrame) -> DataFrame:
-    """The column list used by most rows of each key (ties: smallest as text)."""
-    w = Window.partitionBy(*KEY).orderBy(
-        F.col("n_rows").desc(), F.concat_ws(",", "column_headers").asc()
-    )
-    return (
-        variants.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select(*KEY, "column_headers")
-    )
-
-
 @dataclass(frozen=True)
 class Layout:
     """Output columns of one report and where each column list puts them."""
@@ -191,26 +179,25 @@ def list_reports(sections_counted: DataFrame) -> DataFrame:
 
 
 def register_report_views(
-    spark: SparkSession, rows_df: DataFrame, variants: DataFrame, layout_map: dict[Key, Layout] | None = None
+    spark: SparkSession, rows_df: DataFrame, sections_counted: DataFrame, layout_map: dict[Key, Layout]
 ) -> DataFrame:
     """Register one temp view per report key; return the views and their sizes.
 
     Each view is :func:`extract_report` of its key over ``rows_df`` and
     replaces any earlier view of the same name.  View names resolve without
     regard to case and are quoted, so names holding characters such as
-    ``-`` still register.  Returns ``view_name``, the key, ``n_columns`` and
-    ``n_rows`` for every key, computed by Spark from the header variants.
+    ``-`` still register.  Returns ``view_name``, the key, ``n_columns``, ``n_rows`` and
+    ``n_files`` (files with rows in the view) for every key.
     """
-    if layout_map is None:
-        layout_map = collect_layouts(variants)
     for key, layout in layout_map.items():
         view = report_frame(rows_df, key, layout)
         view.createOrReplaceTempView(quote_identifier(view_name(*key)))
-    summary = variants.groupBy(*KEY).agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
-    majority = majority_headers(variants)
-    return summary.join(majority, KEY).select(
-        view_name_col().alias("view_name"),
-        *KEY,
-        F.size("column_headers").cast("int").alias("n_columns"),
-        "n_rows",
+    widths = spark.createDataFrame(
+        [(*key, len(layout.names)) for key, layout in layout_map.items()],
+        "report_type string, report_subtype string, report_version int, n_columns int",
+    )
+    sizes = sections_counted.groupBy(*KEY).agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.count_distinct(F.when(F.col("n_rows") > 0, F.col("original_filename"))).alias("n_files"),
     )
+    return sizes.join(F.broadcast(widths), KEY).select(view_name_col().alias("view_name"), *KEY, "n_columns", "n_rows", "n_files")

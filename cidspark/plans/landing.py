@@ -27,18 +27,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cidspark.operators import decode, reports
-from cidspark.operators.reports import Key, Layout
+from cidspark.operators import decode
+from cidspark.operators.report_read import ReportRead
 from cidspark.session import fresh_dir
 from cidspark.sources.archives import archive_lines, archive_members
 from cidspark.sources.lines import LINE_COLUMNS, lines_from_table
 
 
-class Landing:
+class Landing(ReportRead):
     """Decoded views of one landing folder.
 
-    ``mode`` is ``"drop"`` (malformed lines are left out; they can be listed
-    with :mod:`cidspark.operators.quality`) or ``"strict"`` (they raise).
     ``include_archives=False`` decodes the plain files only.
     """
 
@@ -50,13 +48,10 @@ class Landing:
         include_archives: bool = True,
         materialize_archives: bool = False,
     ):
-        decode.check_mode(mode)
-        self.spark = spark
+        super().__init__(spark, mode)
         self.folder = folder.rstrip("/")
-        self.mode = mode
         self.include_archives = include_archives
         self.materialize_archives = materialize_archives
-        self._layouts: dict[Key, Layout] = {}
 
     # -- stored tables -------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -151,22 +146,6 @@ class Landing:
         return chosen
 
     # -- decoded -------------------------------------------------------
-    @cached_property
-    def good(self) -> DataFrame:
-        return decode.good_lines(self.lines, self.mode)
-
-    @cached_property
-    def meta(self) -> DataFrame:
-        """Sections with header columns, persisted once per job and measured.
-
-        One row per ``I`` record.  Its measured size decides whether the
-        data lines join it by broadcast (no shuffle of the data) or by a
-        shuffle join with skew handling.
-        """
-        meta = decode.section_meta(self.good).persist()
-        self.meta_size = decode.meta_bytes(meta)
-        return meta
-
     @cached_property
     def data_source(self) -> DataFrame:
         """The lines the data records are decoded from.
@@ -181,73 +160,6 @@ class Landing:
             return plain
         return plain.unionByName(self.lines.where(F.col("source") == "zip"))
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """Decoded data rows: scan columns plus ``line_no`` and ``source``."""
-        meta = self.meta
-        small = self.meta_size <= decode.BROADCAST_BYTES
-        return decode.rows(self.data_source, self.mode, meta=meta, broadcast_meta=small)
-
-    @cached_property
-    def files(self) -> DataFrame:
-        """Header columns of every plain file and archive member."""
-        return decode.files(self.good)
-
-    @cached_property
-    def sections_counted(self) -> DataFrame:
-        return decode.sections_with_counts(self.lines, self.rows, self.mode, meta=self.meta)
-
-    @cached_property
-    def variants(self) -> DataFrame:
-        return reports.header_variants(self.sections_counted)
-
-    @cached_property
-    def layouts(self) -> dict[Key, Layout]:
-        """Layouts of every key (collects a few rows per key)."""
-        found = self._collect_layouts(None)
-        self._layouts.update(found)
-        return found
-
-    def _collect_layouts(self, keys: list[Key] | None) -> dict[Key, Layout]:
-        # Column lists come from the I records alone.  Only keys opened with
-        # more than one list need row counts to pick the majority list, and
-        # only their data rows are decoded for it.
-        opened = self.meta.select(*decode.KEY, "column_headers").distinct()
-        if keys is not None:
-            opened = opened.where(reports.keys_filter(keys))
-        lists: dict[Key, list] = {}
-        for r in opened.collect():
-            lists.setdefault((r["report_type"], r["report_subtype"], r["report_version"]), []).append(r)
-        single = [
-            {**r.asDict(), "n_rows": 0} for k, rs in lists.items() if len(rs) == 1 for r in rs
-        ]
-        multi = [k for k, rs in lists.items() if len(rs) > 1]
-        counted = []
-        if multi:
-            counted = (
-                self.variants.where(reports.keys_filter(multi))
-                .select(*decode.KEY, "column_headers", "n_rows")
-                .collect()
-            )
-        return reports.layouts(single + [r.asDict() for r in counted])
-
-    def layouts_for(self, keys: list[Key]) -> dict[Key, Layout]:
-        """Layouts of the given keys, collected once per key and kept."""
-        missing = [k for k in keys if k not in self._layouts]
-        if missing:
-            found = self._collect_layouts(missing)
-            self._layouts.update(found)
-            if any(k not in found for k in missing):
-                return {**self.layouts, **self._layouts}
-        return dict(self._layouts)
-
-    def report(
-        self, report_type: str, report_subtype: str, report_version: int, keep=()
-    ) -> DataFrame:
-        """One report as a flat table (see :func:`reports.extract_report`)."""
-        key = (report_type, report_subtype, int(report_version))
-        return reports.extract_report(self.rows, self.layouts_for([key]), *key, keep=keep)
-
     @cached_property
     def sizes(self) -> DataFrame:
         """Stored size of every file: listing length, or archive length."""

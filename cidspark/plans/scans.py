@@ -40,9 +40,12 @@ def scan_zip(spark: SparkSession, folder: str) -> DataFrame:
     return decode.scan(decode.rows(landing.zip_lines, "drop"))
 
 
-def scan_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Plain and zipped files decoded in one job."""
-    return _scan(Landing(spark, folder))
+def scan_reports(spark: SparkSession, folder: str, mode: str = "drop") -> DataFrame:
+    """Plain and zipped files decoded in one job.
+
+    With ``mode="strict"`` malformed lines and unusable archives raise.
+    """
+    return _scan(Landing(spark, folder, mode))
 
 
 def scan_multi_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,25 +95,25 @@ def scan_zip_member(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- chunk table -----------------------------------------------------------
-def chunk_table(landing: Landing, max_rows: int = MAX_ROWS, min_split_bytes: int = MIN_SPLIT_BYTES) -> DataFrame:
-    return chunk_ops.chunks(
-        landing.rows, landing.sections_counted, landing.files, landing.sizes, max_rows, min_split_bytes
-    )
-
-
-def load_report_chunks(spark: SparkSession, folder: str) -> DataFrame:
+def load_report_chunks(
+    spark: SparkSession, folder: str, max_rows: int = MAX_ROWS, min_split_bytes: int = MIN_SPLIT_BYTES
+) -> DataFrame:
     """The whole landing set, plain and zipped, as the nested chunk table."""
-    return chunk_table(Landing(spark, folder)).select(*chunk_ops.CHUNK_COLUMNS)
+    landing = Landing(spark, folder)
+    return chunk_ops.chunks(landing, landing.sizes, max_rows, min_split_bytes).select(*chunk_ops.CHUNK_COLUMNS)
 
 
 def explode_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The chunk table turned back into one row per data row."""
-    return chunk_ops.explode_rows(chunk_table(Landing(spark, folder)))
+    return chunk_ops.explode_rows(load_report_chunks(spark, folder))
 
 
-def rows_per_chunk(spark: SparkSession, folder: str) -> DataFrame:
+def rows_per_chunk(
+    spark: SparkSession, folder: str, max_rows: int = MAX_ROWS, min_split_bytes: int = MIN_SPLIT_BYTES
+) -> DataFrame:
     """Data rows in each chunk, in chunk order."""
-    return chunk_ops.rows_per_chunk(chunk_table(Landing(spark, folder)))
+    landing = Landing(spark, folder)
+    return chunk_ops.rows_per_chunk(landing, landing.sizes, max_rows, min_split_bytes)
 
 
 # The caller-supplied schema that renames and retypes the chunk table.
@@ -123,30 +126,16 @@ CHUNK_RENAME_SCHEMA = (
 
 def scan_with_schema(spark: SparkSession, folder: str, schema: str = CHUNK_RENAME_SCHEMA) -> DataFrame:
     """The chunk table under a caller-supplied fourteen-column schema."""
-    return chunk_ops.with_schema(chunk_table(Landing(spark, folder)), schema)
+    return chunk_ops.with_schema(load_report_chunks(spark, folder), schema)
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Chunks, exploded data rows, report rows and rows of the hot key."""
-    landing = Landing(spark, folder)
-    ch = chunk_table(landing).agg(
+    """Chunks, exploded data rows, report rows and rows of the hot key, from the section index alone."""
+    return rows_per_chunk(spark, folder).agg(
         F.count(F.lit(1)).alias("n_chunks"),
-        F.coalesce(F.sum(F.size("data")), F.lit(0)).cast("bigint").alias("n_data_rows"),
+        *(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias(name) for name in ("n_data_rows", "n_report_rows")),
+        F.coalesce(F.sum(F.when(reports.key_filter(*HOT_KEY), F.col("n_rows"))), F.lit(0)).cast("bigint").alias("n_hot_rows"),
     )
-    rw = landing.rows.agg(
-        F.count(F.lit(1)).alias("n_report_rows"),
-        F.count_if(reports.key_filter(*HOT_KEY)).alias("n_hot_rows"),
-    )
-    both = ch.select(
-        "n_chunks", "n_data_rows", F.lit(None).cast("bigint").alias("n_report_rows"),
-        F.lit(None).cast("bigint").alias("n_hot_rows"),
-    ).unionByName(
-        rw.select(
-            F.lit(None).cast("bigint").alias("n_chunks"), F.lit(None).cast("bigint").alias("n_data_rows"),
-            "n_report_rows", "n_hot_rows",
-        )
-    )
-    return both.agg(*[F.max(c).cast("bigint").alias(c) for c in ["n_chunks", "n_data_rows", "n_report_rows", "n_hot_rows"]])
 
 
 # -- reports and views -------------------------------------------------------
@@ -167,8 +156,18 @@ def list_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register a view per report key and list the views with their sizes."""
-    landing = Landing(spark, folder)
-    return reports.register_report_views(spark, landing.rows, landing.variants, landing.layouts)
+    return Landing(spark, folder).register_views().drop("n_files")
+
+
+FILTER_SINCE = dt.datetime(2024, 7, 1)
+
+
+def register_filtered_views(
+    spark: SparkSession, folder: str, since: dt.datetime = FILTER_SINCE, report_type: str = "DISPATCH"
+) -> DataFrame:
+    """Register views over the files published from a time on and one report type only."""
+    published = F.col("publish_datetime") >= F.lit(since.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    return Landing(spark, folder).where(files=published, sections=F.col("report_type") == report_type).register_views()
 
 
 def sql_over_report_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,17 @@ Two inputs are supported:
   ``spark.read.format("binaryFile")`` returns or as a landing table stores it;
 * paths only (``path``): the task opens the file itself through
   :mod:`pyarrow.fs`, which avoids the 2 GiB limit of the ``content`` column.
+
+:func:`list_archives` takes the second way where tasks can open the file system
+(:data:`TASK_SCHEMES`) and the first one everywhere else, so archives are read from
+every file system that Spark can read.
 """
 
 from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -40,9 +45,19 @@ def member_name(path: str) -> str:
     return base[: -len(".zip")] + ".CSV"
 
 
-def _open_bytes(content, path: str):
-    if content is not None:
-        return io.BytesIO(content)
+# File systems that pyarrow.fs connects to.
+TASK_SCHEMES = ("abfs", "abfss", "file", "gcs", "gs", "hdfs", "s3", "viewfs")
+
+
+def opened_by_tasks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether Python tasks can open all these paths; a path without a scheme is on Spark's default file system."""
+    conf = spark._jsc.hadoopConfiguration()
+    default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).getScheme()
+    found = (re.match(r"([a-zA-Z][a-zA-Z0-9+.-]*):", path) for path in paths)
+    return all((scheme[1] if scheme else default) in TASK_SCHEMES for scheme in found)
+
+
+def open_file(path: str):
     if "://" not in path:
         return open(path, "rb")
     from pyarrow import fs
@@ -51,6 +66,18 @@ def _open_bytes(content, path: str):
     return filesystem.open_input_file(inner)
 
 
+def _open_bytes(content, path: str):
+    return open_file(path) if content is None else io.BytesIO(content)
+
+
+def _open_member(zf: zipfile.ZipFile, name: str):
+    try:
+        return zf.open(name)
+    except RuntimeError as exc:
+        # Encrypted, or compressed in a way that zipfile lacks.
+        raise zipfile.BadZipFile(str(exc)) from exc
+
+
 def _member_status(path: str, content) -> tuple[str, str | None, int | None]:
     # Opened outside the check: a storage error must stop the job, not pass for a damaged archive.
     opened = _open_bytes(content, path)
@@ -70,10 +97,10 @@ def _iter_member_lines(path: str, content, first_only: bool = False) -> Iterator
     with zipfile.ZipFile(_open_bytes(content, path)) as zf:
         if not first_only:
             # The checksum is known only at the end, so the member is read once before its first line leaves.
-            with zf.open(member_name(path)) as member:
+            with _open_member(zf, member_name(path)) as member:
                 while member.read(1 << 20):
                     pass
-        with zf.open(member_name(path)) as member:
+        with _open_member(zf, member_name(path)) as member:
             for n, raw in enumerate(islice(member, 1 if first_only else None), start=1):
                 if raw.endswith(b"\n"):
                     raw = raw[:-1]
@@ -192,18 +219,18 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return _archive_input(archives).mapInArrow(_status_batches, MEMBER_SCHEMA)
 
 
-def list_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Binary-file listing of ``path`` (a file, directory or glob) without content.
+def list_archives(spark: SparkSession, path: str | list[str], by_tasks: bool | None = None) -> DataFrame:
+    """Binary-file listing of the ``.zip`` files of ``path`` (files, directories or globs).
 
-    Only ``path``, ``length`` and ``modificationTime`` are selected, so Spark
-    does not load archive bytes; tasks open each archive themselves.
+    With ``by_tasks`` there is no ``content`` column: Spark loads no archive bytes, and tasks
+    open each archive themselves.  Without it Spark's file source loads the bytes, at most
+    2 GiB an archive.  The default follows the file system.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select("path", "length", "modificationTime")
-        .withColumn("path", F.regexp_replace("path", "^file:", ""))
-    )
+    paths = [path] if isinstance(path, str) else list(path)
+    by_tasks = opened_by_tasks(spark, paths) if by_tasks is None else by_tasks
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    columns = ["path", "length", "modificationTime"] + ([] if by_tasks else ["content"])
+    return listed.select(*columns).withColumn("path", F.regexp_replace("path", "^file:", ""))
 
 
 def _check_mode(mode: str) -> bool:

@@ -21,10 +21,15 @@ Lines come from three places:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import io
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cidspark.sources.archives import archive_lines
+from cidspark.sources.archives import archive_lines, open_file, opened_by_tasks
 
 LINE_COLUMNS = ["file_path", "line_no", "value", "source", "zip_error"]
 
@@ -57,10 +62,57 @@ def all_lines(
     return out
 
 
+def no_lines(spark: SparkSession) -> DataFrame:
+    return lines_from_table(spark.createDataFrame([], "file_path string, line_no bigint, value string"))
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches ``path`` alone."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def _path_depth(path: str) -> int:
     return path.rstrip("/").count("/")
 
 
+def named_files(uri: Column, paths: list[str]) -> Column:
+    """False for files inside a folder that a glob matched.
+
+    Spark lists the files inside such a folder; only those at the depth that a
+    pattern names are wanted.
+    """
+    globbed = [p for p in paths if re.search(r"(?<!\\)[*?\[{]", p)]
+    if not globbed:
+        return F.lit(True)
+    depths = sorted({_path_depth(p.split("://", 1)[-1].replace("file:", "", 1)) for p in paths})
+    plain_path = F.regexp_replace(uri, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return (F.length(plain_path) - F.length(F.replace(plain_path, F.lit("/"), F.lit("")))).isin(depths)
+
+
+def _first_line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        heads = []
+        for path in batch.column("path").to_pylist():
+            with open_file(path) as raw:
+                heads.append(io.TextIOWrapper(raw, "utf-8", "replace").readline().rstrip("\n"))
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(heads, pa.string())], ["path", "value"])
+
+
+def first_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The first line of each plain report file, as :func:`read_text_lines` numbers it.
+
+    Tasks open the listed files and read no further than that line.  Where only
+    Spark can open the file system, its text source reads the files whole.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    if not opened_by_tasks(spark, paths):
+        return read_text_lines(spark, paths).where("line_no = 1")
+    listed = spark.read.format("binaryFile").load(paths).where(named_files(F.col("path"), paths) & (F.col("length") > 0))
+    files = listed.select(F.regexp_replace("path", "^file:(//)?", "").alias("path"))
+    heads = files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_first_line_batches, "path string, value string")
+    return lines_from_table(heads.select(F.col("path").alias("file_path"), F.lit(1).alias("line_no"), "value"))
+
+
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read plain report files as numbered lines.
 
@@ -82,15 +134,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("value"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    globbed = [p for p in paths if any(ch in p for ch in "*?[{")]
-    if globbed:
-        # A glob that matches a directory makes Spark list the files inside
-        # it; keep only files at the depth the pattern names.
-        depths = sorted({_path_depth(p.split("://", 1)[-1].replace("file:", "", 1)) for p in globbed})
-        plain_path = F.regexp_replace(F.col("uri"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-        raw = raw.where(
-            (F.length(plain_path) - F.length(F.replace(plain_path, F.lit("/"), F.lit("")))).isin(depths)
-        )
+    raw = raw.where(named_files(F.col("uri"), paths))
     splits = raw.groupBy("uri", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
     )

@@ -57,11 +57,13 @@ def test_chunk_table_laws(spark, sf001):
     from cidspark.plans.landing import Landing
 
     landing = Landing(spark, sf001)
-    table = scans.chunk_table(landing, max_rows=7, min_split_bytes=1)
+    table = chunks.chunks(landing, landing.sizes, max_rows=7, min_split_bytes=1)
     exploded = chunks.explode_rows(table).select("original_filename", *decode.KEY, "datarow")
     scan = landing.rows.select("original_filename", *decode.KEY, "datarow")
     assert _normalize(exploded.collect()) == _normalize(scan.collect())
-    sizes = chunks.rows_per_chunk(table)
+    sizes = chunks.rows_per_chunk(landing, landing.sizes, max_rows=7, min_split_bytes=1)
+    nested = table.select("original_filename", *decode.KEY, "column_headers", F.size("data").alias("n_rows"))
+    assert _normalize(nested.collect()) == _normalize(sizes.drop("chunk_no").collect())
     section = ["original_filename", *decode.KEY, "column_headers"]
     stats = sizes.groupBy(*section).agg(
         F.max("chunk_no").alias("last"),
@@ -70,5 +72,5 @@ def test_chunk_table_laws(spark, sf001):
         F.max("n_rows").alias("biggest"),
     )
     assert stats.where((F.col("last") != F.col("n")) | (F.col("short") > 1) | (F.col("biggest") > 7)).count() == 0
-    whole = scans.chunk_table(landing)
+    whole = chunks.chunks(landing, landing.sizes)
     assert whole.count() == landing.sections_counted.count()

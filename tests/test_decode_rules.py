@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cidspark.functions.text import split_fields
 from cidspark.operators import chunks, decode, quality, reports
+from cidspark.operators.report_read import ReportRead
 from cidspark.sources.archives import archive_lines, archive_members
 from cidspark.sources.lines import lines_from_table, read_text_lines
 
@@ -197,28 +198,29 @@ def test_text_reader_numbers_lines_and_skips_globbed_directories(spark):
     assert got == [("A.CSV", i + 1, v) for i, v in enumerate(EDGE)]
 
 
-def test_chunks_are_bounded_and_lossless(spark):
+@pytest.mark.parametrize("block_lines", [4, 8192])
+def test_chunks_are_bounded_and_lossless(spark, monkeypatch, block_lines):
+    monkeypatch.setattr(chunks, "BLOCK_LINES", block_lines)
     text = ["C,S,R,F,T,2024/01/01,00:00:00,1,2,3", "I,K,A,1,X"] + [f"D,K,A,1,{i}" for i in range(23)] + ["I,K,B,1,Y"]
     lines = lines_df(spark, {"/x/big.CSV": text, "/x/small.CSV": text})
-    rows = decode.rows(lines, "drop")
-    counted = decode.sections_with_counts(lines, rows, "drop")
+    read = ReportRead(spark, "drop", lines)
     sizes = spark.createDataFrame([("/x/big.CSV", 5000), ("/x/small.CSV", 10)], "original_filename string, file_size bigint")
-    ch = chunks.chunks(rows, counted, decode.files(decode.good_lines(lines, "drop")), sizes, max_rows=5, min_split_bytes=1000)
+    ch = chunks.chunks(read, sizes, max_rows=5, min_split_bytes=1000)
     per = {(r.original_filename, r.report_subtype, r.chunk_no): r.data for r in ch.collect()}
     big = [per[("/x/big.CSV", "A", c)] for c in range(1, 6)]
     assert [len(d) for d in big] == [5, 5, 5, 5, 3]
     assert [x[0] for d in big for x in d] == [str(i) for i in range(23)]
     assert len(per[("/x/small.CSV", "A", 1)]) == 23
     assert per[("/x/big.CSV", "B", 1)] == [] and per[("/x/small.CSV", "B", 1)] == []
-    assert chunks.explode_rows(ch).count() == rows.count()
+    assert chunks.explode_rows(ch).count() == read.rows.count()
+    counted = chunks.rows_per_chunk(read, sizes, max_rows=5, min_split_bytes=1000).collect()
+    assert {(r.original_filename, r.report_subtype, r.chunk_no): r.n_rows for r in counted} == {k: len(d) for k, d in per.items()}
 
 
 def test_view_names_are_quoted_and_case_insensitive(spark):
     text = ["I,A-B,C,1,X", "D,A-B,C,1,v"]
     lines = lines_df(spark, {"/x/n.CSV": text})
-    rows = decode.rows(lines, "drop")
-    variants = reports.header_variants(decode.sections_with_counts(lines, rows, "drop"))
-    out = reports.register_report_views(spark, rows, variants).collect()
+    out = ReportRead(spark, "drop", lines).register_views().collect()
     assert [(r.view_name, r.n_rows, r.n_columns) for r in out] == [("A-B_C_1", 1, 1)]
     assert spark.sql("SELECT X FROM `a-b_c_1`").collect()[0].X == "v"
 
@@ -296,8 +298,8 @@ def test_report_files_api_over_storage(spark):
     with open(os.path.join(root, "B.zip"), "wb") as fh:
         fh.write(_zip_bytes({"B.CSV": body}))
     files = api.ReportFiles(spark, plain=os.path.join(root, "*.CSV"), archives=os.path.join(root, "*.zip"))
-    assert files.rows().count() == 8
-    assert files.rows(where=F.col("report_id") == "NOPE").count() == 0
+    assert files.rows.count() == 8
+    assert files.where(files=F.col("report_id") == "NOPE").rows.count() == 0
     unit1 = api.get_report(files, "PLANT", "UNIT", 1)
     assert unit1.columns == ["ID", "NOTE", "MW", "UPDATED"] and unit1.count() == 6
     views = {r.view_name: (r.n_rows, r.n_columns) for r in api.register_all_reports(files).collect()}

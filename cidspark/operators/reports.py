@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.operators.decode import KEY
+from cidspark.session import stored
 
 Key = tuple[str, str, int]
 
@@ -141,6 +142,31 @@ def report_frame(rows_df: DataFrame, key: Key, layout: Layout, keep=()) -> DataF
     return fenced.select(*keep, *layout.columns())
 
 
+def rows_by_report(rows_df: DataFrame) -> DataFrame:
+    """``rows_df`` decoded and written once, with a folder for each report.
+
+    :func:`report_rows` then reads one report without touching the others.
+    """
+    return stored(rows_df.withColumn("report", view_name_col()), "rows-by-report", "report")
+
+
+def report_rows(by_report: DataFrame, key: Key) -> DataFrame:
+    return by_report.where(F.col("report") == view_name(*key))
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """Names that differ in more than case, as written tables need: repeats get ``_2``, ``_3`` ..."""
+    taken, out = set(), []
+    for name in names:
+        n, new = 1, name
+        while new.lower() in taken:
+            n += 1
+            new = f"{name}_{n}"
+        taken.add(new.lower())
+        out.append(new)
+    return out
+
+
 def key_filter(report_type: str, report_subtype: str, report_version: int) -> Column:
     return (
         (F.col("report_type") == report_type)

@@ -35,15 +35,15 @@ class ColumnSpec:
     is_key: bool | None
 
 
-def schema_for(report_schema: DataFrame, report_type: str, report_subtype: str, report_version: int) -> list[ColumnSpec]:
-    """Documented columns of one report key (repeated rows count once)."""
+def schemas(report_schema: DataFrame) -> dict[tuple[str, str, int], list[ColumnSpec]]:
+    """Documented columns of every report key in model order (repeated rows count once).
+
+    The model has a few hundred rows at most and is collected.
+    """
+    key = ["report_type", "report_subtype", "report_version"]
     rows = (
-        report_schema.where(
-            (F.col("report_type") == report_type)
-            & (F.col("report_subtype") == report_subtype)
-            & (F.col("report_version") == report_version)
-        )
-        .select(
+        report_schema.select(
+            *key,
             F.upper(F.trim("column_name")).alias("name"),
             "ordinal",
             F.upper(F.trim("data_type")).alias("data_type"),
@@ -52,11 +52,20 @@ def schema_for(report_schema: DataFrame, report_type: str, report_subtype: str,
         .distinct()
         .collect()
     )
-    seen = {}
+    found: dict[tuple[str, str, int], dict[str, ColumnSpec]] = {}
     for r in sorted(rows, key=lambda r: (r["ordinal"] if r["ordinal"] is not None else 1 << 30, r["name"])):
-        if r["name"] not in seen:
-            seen[r["name"]] = ColumnSpec(r["name"], r["ordinal"], r["data_type"], r["is_key"])
-    return list(seen.values())
+        found.setdefault(tuple(r[k] for k in key), {}).setdefault(r["name"], ColumnSpec(r["name"], r["ordinal"], r["data_type"], r["is_key"]))
+    return {k: list(columns.values()) for k, columns in found.items()}
+
+
+def schema_for(report_schema: DataFrame, report_type: str, report_subtype: str, report_version: int) -> list[ColumnSpec]:
+    """Documented columns of one report key."""
+    wanted = (
+        (F.col("report_type") == report_type)
+        & (F.col("report_subtype") == report_subtype)
+        & (F.col("report_version") == report_version)
+    )
+    return schemas(report_schema.where(wanted)).get((report_type, report_subtype, report_version), [])
 
 
 def primary_key(specs: list[ColumnSpec]) -> list[str]:

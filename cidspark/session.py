@@ -74,12 +74,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
     """``df`` written once as Parquet in the shared work folder and read back.
 
     This cuts lineage like a checkpoint, computes ``df`` only once, and the
-    result outlives lost executors.
+    result outlives lost executors.  With ``parts`` each value of these columns gets
+    a folder of its own, and a filter on them reads only the folders it needs.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -61,7 +61,7 @@ def offers(market) -> str:
     return market(
         *section(cr.BID_PER, periods, f"{FEB},U1,ENERGY,GEN,{JAN},1,10,20,0", f"{FEB},U1,ENERGY,GEN,{FEB},1,5,,40", f"{FEB},U3,ENERGY,GEN,{JAN},1,7,1,1",
                  f"{FEB},U2,ENERGY,GEN,{JAN},1,3,4", f"{FEB},U2,RAISE6SEC,GEN,{JAN},1,99", f"{FEB},U2,ENERGY,LOAD,{JAN},1,99"),
-        *section(cr.BID_DAY, days, f"{FEB},U1,ENERGY,GEN,{JAN},1,2,3", f"{FEB},U1,ENERGY,GEN,{FEB},-5.5,2,30,wind", f"{FEB},U3,ENERGY,GEN,{JAN},8,8", f"{FEB},U2,ENERGY,GEN,{JAN},30,30"),
+        *section(cr.BID_DAY, days, f"{FEB},U1,ENERGY,GEN,{JAN},,1,2", f"{FEB},U1,ENERGY,GEN,{FEB},wind,-5.5,2,30", f"{FEB},U3,ENERGY,GEN,{JAN},,8,8", f"{FEB},U2,ENERGY,GEN,{JAN},,30,30"),
     )
 
 

@@ -152,7 +152,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
-    return with_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "text")
+    return with_leaks(rows, benchmark).where(F.size("leaks") == 0).select("_row.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,10 +187,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicate_groups(docs)
     state = groups.groupBy("doc_id", "text_hash").agg(F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
-    odd = stored(state.where(~F.col("_kept") | (F.col("_rows") > 1)).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), "dropped-texts")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    single = docs.join(odd, same, "left_anti")
-    repeated = docs.join(odd.where("_kept"), same, "left_semi")
+    odd = stored(state.where(~F.col("_kept") | (F.col("_rows") > 1)), "dropped-texts").alias("odd")
+    own = docs.alias("own")
+    same = F.col("own.doc_id").eqNullSafe(F.col("odd.doc_id")) & (F.xxhash64("own.text") == F.col("odd.text_hash"))
+    single = own.join(odd, same, "left_anti")
+    repeated = own.join(odd.where("_kept"), same, "left_semi")
     empty = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     return single.unionByName(repeated.where(empty)).unionByName(repeated.where(~empty).dropDuplicates(["doc_id", "text"]))
 

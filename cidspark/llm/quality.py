@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.llm import words
-from cidspark.llm.training import Adam, fit_in_task, fold, sample_texts, score_column
+from cidspark.llm.training import Adam, fit_in_task, fold, labelled, sample_texts, score_column
 
 SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20000
 THRESHOLD = 0.7
@@ -114,8 +114,9 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> QualityModel | None:
     """A model from at most ``rows`` good and ``rows`` unlabelled texts of the training folds; None without good ones."""
     seen = fold(4) != 2
-    good = sample_texts(docs, labels.where(seen & (F.col("quality") == 1)).select("doc_id", F.lit(1).alias("value")).distinct(), rows, chars)
-    unlabelled = sample_texts(docs, docs.where(seen).select("doc_id", F.lit(0).alias("value")), rows, chars)
+    trusted = labels.where(seen & (F.col("quality") == 1)).select("doc_id", F.lit(1).alias("value")).distinct()
+    good = sample_texts(docs, labelled(docs, trusted), rows, chars)
+    unlabelled = sample_texts(docs, docs.where(seen).select("doc_id", F.lit(0).alias("value"), F.length("text").alias("chars")), rows, chars)
 
     def fit(texts: list[str], values: list[int]) -> QualityModel | None:
         parts = [[t for t, v in zip(texts, values, strict=True) if v == k] for k in (1, 0)]
@@ -128,23 +129,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, cha
     return fit_in_task(good.unionByName(unlabelled), QualityModel, fit)
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_quality(docs: DataFrame, labels: DataFrame, required: bool = False) -> DataFrame:
     """``docs`` with ``held_out``, ``score`` (0 to 1, higher is better) and ``predicted``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``; columns of
     the new names are replaced.  Learns from three of four folds.  NULL counts as
-    an empty text.  Without any good label every score is 0.5.
+    an empty text.  If no text is labelled as good, every score is 0.5; with
+    ``required`` that is an error, unless there are no documents.
     """
     model = fit_quality(docs, labels)
+    if required and model is None and not docs.isEmpty():
+        raise ValueError("quality can't be learned: texts labelled as good are needed")
     score = score_column(F.col("text"), model.score) if model else F.lit(0.5)
     scored = docs.withColumn("held_out", F.coalesce(fold(4) == 2, F.lit(False))).withColumn("score", score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are predicted to be good, with their own columns."""
+    """The documents that are predicted to be good, with their own columns; needs texts labelled as good."""
     text = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
-    return with_quality(text, labels).where("predicted = 1").select("_row.*")
+    return with_quality(text, labels, required=True).where("predicted = 1").select("_row.*")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cidspark.llm import words
-from cidspark.llm.training import Adam, fit_in_task, fold, sample_texts, score_column
+from cidspark.llm.training import Adam, fit_in_task, fold, labelled, sample_texts, score_column
 
 WINDOW, STRIDE = 16, 8
 DIMS, HIDDEN = 8, 8
@@ -198,9 +198,8 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> ToxicityModel | None:
     """A model from at most ``rows`` texts of each label in the training folds; None if a label is missing."""
-    clean, toxic = (
-        sample_texts(docs, labels.where((fold(5) != 0) & (F.col("toxic") == k)).select("doc_id", F.lit(k).alias("value")).distinct(), rows, chars) for k in (0, 1)
-    )
+    named = labelled(docs, labels.where(fold(5) != 0).select("doc_id", F.col("toxic").alias("value")).distinct())
+    clean, toxic = (sample_texts(docs, named.where(F.col("value") == k), rows, chars) for k in (0, 1))
 
     def fit(texts: list[str], values: list[int]) -> ToxicityModel | None:
         if len(set(values)) < 2:
@@ -212,23 +211,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, ch
     return fit_in_task(clean.unionByName(toxic), ToxicityModel, fit)
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_toxicity(docs: DataFrame, labels: DataFrame, required: bool = False) -> DataFrame:
     """``docs`` with ``held_out``, ``score`` (0 to 1, higher is more toxic) and ``predicted``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``; columns of the
     new names are replaced.  Learns from four of five folds.  Texts that are NULL or
-    have no words score 0, and so does every text if either label is missing.
+    have no words score 0, and so does every text if no text has one of the labels; with
+    ``required`` that is an error, unless there are no documents.
     """
     model = fit_toxicity(docs, labels)
+    if required and model is None and not docs.isEmpty():
+        raise ValueError("toxicity can't be learned: texts with both labels are needed")
     score = score_column(F.col("text"), model.score) if model else F.lit(0.0)
     scored = docs.withColumn("held_out", F.coalesce(fold(5) == 0, F.lit(False))).withColumn("score", score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def civil_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not predicted to be toxic, with their own columns."""
+    """The documents that are not predicted to be toxic, with their own columns; needs texts with both labels."""
     text = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
-    return with_toxicity(text, labels).where("predicted = 0").select("_row.*")
+    return with_toxicity(text, labels, required=True).where("predicted = 0").select("_row.*")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,16 +17,30 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def sample_texts(docs: DataFrame, wanted: DataFrame, rows: int, chars: int) -> DataFrame:
-    """At most ``rows`` rows of ``text`` and ``value`` for the documents that ``wanted`` names.
+def labelled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id``, ``value`` and the number of ``chars`` of the documents that ``wanted`` gives a value."""
+    texts = docs.select("doc_id", F.length("text").alias("chars"))
+    return texts.join(wanted.where("doc_id is not null and value is not null"), "doc_id")
 
-    ``wanted`` has ``doc_id`` and ``value``.  The sample depends on the ids only, and
-    leaves out texts of more than ``chars`` characters, which bounds it to
-    ``rows * chars`` characters at any size of the corpus.
+
+def sample_texts(docs: DataFrame, named: DataFrame, rows: int, chars: int) -> DataFrame:
+    """At most ``rows`` rows of ``text`` and ``value`` for the documents in ``named``.
+
+    ``named`` has ``doc_id``, ``value`` and the text's length, ``chars``.  Texts of up to ``chars``
+    characters come first, in an order that depends on the ids only.  Longer ones
+    fill the places left, whole and the shortest first, while all texts together
+    have no more than ``rows * chars`` characters; a first text beyond that is cut there.
+    So the sample is bounded at any size of the corpus, and empty only if no text is named.
     """
-    picked = wanted.where("doc_id is not null and value is not null").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id", "value").limit(rows)
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, chars))
-    return texts.join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "value").limit(rows).select("text", "value")
+    long = F.greatest("chars", F.lit(chars))
+    order = [long, F.xxhash64("doc_id", F.lit(3)), F.col("doc_id"), F.col("value")]
+    picked = named.where("chars > 0").orderBy(*order).limit(rows)
+    before = F.sum("chars").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars")
+    room = rows * chars
+    fits = (F.col("before") == 0) | (F.col("before") + F.col("chars") <= room)
+    picked = picked.withColumn("before", before).where(fits).select("doc_id", "value", "chars").distinct()
+    texts = docs.select("doc_id", "text", F.length("text").alias("chars")).join(F.broadcast(picked), ["doc_id", "chars"])
+    return texts.select("doc_id", F.substring("text", 1, room).alias("text"), "value").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "value").limit(rows).select("text", "value")
 
 
 def fit_in_task[T](sample: DataFrame, kind: type[T], fit: Callable[[list[str], list], T | None]) -> T | None:

@@ -4,8 +4,9 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cidspark.llm import language, quality, toxicity
+from cidspark.llm import language, quality, toxicity, training
 
 SYLLABLES = {"a": "the and ing ion ent her for", "b": "der und sch ich ein ung für", "c": "que les ment ou eau tion é"}
 ODD = [(9001, None), (9002, ""), (9003, "  "), (9004, "123 !"), (None, "some text"), (9005, "x" * 30000)]
@@ -66,4 +67,19 @@ def test_labelled_classifiers(spark, kind):
     kept = keep(docs, labels)
     assert kept.columns == docs.columns and kept.count() == sum(r.predicted == (kind == "quality") for r in got)
     assert {r.score for r in score(docs, labels.limit(0)).collect()} == {0.5 if kind == "quality" else 0.0}
-    assert score(docs.limit(0), labels).collect() == []
+    assert score(docs.limit(0), labels).collect() == [] == keep(docs.limit(0), labels).collect()
+    with pytest.raises(ValueError, match="can't be learned"):
+        keep(docs, labels.limit(0))
+
+
+def test_samples_are_drawn_among_texts_and_hold_long_ones(spark):
+    docs = spark.createDataFrame([(k, "w " * (10 if k < 3 else 100 * k)) for k in range(9)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(5000)], "doc_id long, value int")
+    named = training.labelled(docs, labels)
+    assert named.count() == 9
+
+    def lengths(rows: int, chars: int, least: int = 0) -> list[int]:
+        return sorted(len(r.text) for r in training.sample_texts(docs, named.where(F.col("doc_id") >= least), rows, chars).collect())
+
+    assert lengths(3, 50) == [20, 20, 20] and lengths(9, 1000) == [20, 20, 20, 600, 800, 1000, 1200, 1400, 1600]
+    assert lengths(9, 200) == [20, 20, 20, 600, 800] and lengths(9, 10, 5) == [90]

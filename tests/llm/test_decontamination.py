@@ -70,4 +70,4 @@ def test_clean_documents_keep_their_columns(spark):
     docs = spark.createDataFrame([(1, ITEM, "a"), (2, "fine", "b"), (3, None, "c")], "doc_id long, text string, leaks string")
     kept = dc.clean_documents(docs, spark.createDataFrame([(1, ITEM)], "item_id long, text string"))
     assert kept.columns == ["doc_id", "text", "leaks"]
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+    assert sorted((r.doc_id, r.leaks) for r in kept.collect()) == [(2, "b"), (3, "c")]

@@ -53,7 +53,7 @@ def make_rows():
 
 def test_groups_equal_brute_force(spark):
     rows = make_rows()
-    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, node int")
+    docs = spark.createDataFrame([(*r, 1, 2, 3, True) for r in rows], "doc_id long, text string, node int, _id int, _hash int, _kept boolean")
     got = nd.near_duplicate_groups(docs).collect()
     assert sorted((r.doc_id, r.class_id) for r in got) == brute(rows)
     kept = nd.without_near_duplicates(docs)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cidspark.functions.text import has_balanced_quotes, record_tag
+from cidspark.functions.text import field, field_or_empty, has_balanced_quotes, publish_timestamp, record_tag, split_fields
 from cidspark.operators import decode
 from cidspark.operators.files import is_footer_line
 
@@ -30,6 +30,17 @@ def orphan_lines(good: DataFrame) -> DataFrame:
     return d.join(s, cond, "left_anti").select("file_path", "line_no", "value")
 
 
+def line_reason(value: Column, footer: Column) -> Column:
+    """Why a line is left out, judged by the line alone; NULL if it isn't."""
+    tag = record_tag(value)
+    return (
+        F.when(value == "", F.lit("blank"))
+        .when(~has_balanced_quotes(value), F.lit("unbalanced_quote"))
+        .when(~tag.isin("C", "I", "D"), F.lit("unknown_tag"))
+        .when((tag == "C") & (F.col("line_no") != 1) & ~footer, F.lit("comment"))
+    )
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every line the decoder leaves out, other than header and footer, with its reason.
 
@@ -40,14 +51,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
     """
     readable = lines.where(F.col("zip_error").isNull())
     value = F.col("value")
-    tag = record_tag(value)
-    reason = (
-        F.when(value == "", F.lit("blank"))
-        .when(~has_balanced_quotes(value), F.lit("unbalanced_quote"))
-        .when(~tag.isin("C", "I", "D"), F.lit("unknown_tag"))
-        .when((tag == "C") & (F.col("line_no") != 1) & ~is_footer_line(value), F.lit("comment"))
-    )
-    flagged = readable.select("file_path", "line_no", reason.alias("reason"), "value").where(
+    flagged = readable.select("file_path", "line_no", line_reason(value, is_footer_line(value)).alias("reason"), "value").where(
         F.col("reason").isNotNull()
     )
     orphans = orphan_lines(decode.good_lines(lines, "drop")).select(
@@ -66,79 +70,76 @@ def unreadable_archives(lines: DataFrame) -> DataFrame:
     )
 
 
-def _defect(df: DataFrame, name: str, n: Column | None = None) -> DataFrame:
-    return df.select(
-        "original_filename", F.lit(name).alias("defect"), (n if n is not None else F.lit(1)).cast("bigint").alias("n")
-    )
-
-
-def file_defects(lines: DataFrame) -> DataFrame:
-    """One row per file and structural defect, with the number of occurrences."""
-    from cidspark.operators.files import footer_stats
-
-    stats = footer_stats(lines)
-    footers = lines.where(is_footer_line("value")).select(
-        F.col("file_path").alias("original_filename"),
-        F.substring_index(F.col("value"), ",", -1).alias("_declared"),
-    )
-    mismatched = (
-        footers.join(stats.select("original_filename", "actual_lines"), "original_filename")
-        .where(F.coalesce(F.col("_declared").try_cast("bigint") != F.col("actual_lines"), F.lit(True)))
-        .groupBy("original_filename")
-        .agg(F.count(F.lit(1)).alias("_n"))
+def _line_defects(lines: DataFrame) -> DataFrame:
+    """Footer, header and unreadable lines of every file, in one aggregate over its lines."""
+    value, footer = F.col("value"), F.col("_footer")
+    declared = F.when(footer, F.substring_index(value, ",", -1).try_cast("bigint"))
+    # Only line 1 is split for its header fields.
+    first = F.when((F.col("line_no") == 1) & value.startswith("C,") & has_balanced_quotes(value) & ~footer, split_fields(value))
+    flagged = lines.where(F.col("zip_error").isNull()).withColumn("_footer", is_footer_line(value))
+    per_file = flagged.select(
+        "file_path", "_footer", declared.alias("_declared"), first.alias("_first"),
+        line_reason(value, footer).isNotNull().alias("_bad"),
+    ).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("_footer").alias("footers"),
+        F.count("_declared").alias("declared"),
+        F.min("_declared").alias("least"),
+        F.max("_declared").alias("most"),
+        F.count_if("_bad").alias("bad_lines"),
+        F.count_if(F.col("_first").isNotNull() & publish_timestamp(field("_first", 6), field("_first", 7)).isNull()).alias("bad_times"),
+        F.count_if(F.col("_first").isNotNull() & (field_or_empty("_first", 10) == "")).alias("empty_ids"),
+    )
+    right = (F.col("declared") == F.col("footers")) & (F.col("least") == F.col("lines")) & (F.col("most") == F.col("lines"))
+    return per_file.select(
+        "file_path",
+        "bad_lines",
+        (F.col("footers") == 0).alias("missing_footer"),
+        ((F.col("footers") > 0) & ~F.coalesce(right, F.lit(False))).alias("footer_mismatch"),
+        (F.col("bad_times") > 0).alias("invalid_publish_time"),
+        (F.col("empty_ids") > 0).alias("empty_id3"),
     )
-    has_footer = footers.select("original_filename").distinct()
-    all_files = lines.select(F.col("file_path").alias("original_filename")).distinct()
-    missing = all_files.join(has_footer, "original_filename", "left_anti")
 
-    good = decode.good_lines(lines, "drop")
-    heads = decode.files(good)
-    bad_time = heads.where(F.col("publish_datetime").isNull())
-    empty_id3 = heads.where(F.col("id3") == "")
 
-    q = quarantine(lines).groupBy(F.col("file_path").alias("original_filename")).agg(F.count(F.lit(1)).alias("_n"))
+def file_defects(lines: DataFrame, sections: DataFrame, broadcast_sections: bool = False) -> DataFrame:
+    """One row per file and structural defect, with the number of occurrences.
 
-    secs = decode.sections(good).select(
-        F.col("file_path").alias("original_filename"), *decode.KEY, "column_headers"
-    )
-    per_list = secs.groupBy("original_filename", *decode.KEY, "column_headers").agg(F.count(F.lit(1)).alias("_k"))
-    repeated = (
-        per_list.where(F.col("_k") > 1)
-        .groupBy("original_filename")
-        .agg(F.sum(F.col("_k") - 1).alias("_n"))
-    )
-    conflicting = (
-        per_list.groupBy("original_filename", *decode.KEY)
-        .agg(F.count(F.lit(1)).alias("_lists"))
-        .where(F.col("_lists") > 1)
-        .groupBy("original_filename")
-        .agg(F.sum(F.col("_lists") - 1).alias("_n"))
-    )
-    rep_col = (
-        secs.where(F.size(F.array_distinct("column_headers")) < F.size("column_headers"))
-        .groupBy("original_filename")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    rows = decode.rows(lines, "drop")
-    counted = decode.sections_with_counts(lines, rows, "drop")
-    empty = (
-        counted.where(F.col("n_rows") == 0).groupBy("original_filename").agg(F.count(F.lit(1)).alias("_n"))
-    )
-    parts = [
-        _defect(missing, "missing_footer"),
-        _defect(mismatched, "footer_mismatch", F.col("_n")),
-        _defect(bad_time, "invalid_publish_time"),
-        _defect(empty_id3, "empty_id3"),
-        _defect(q, "quarantined_lines", F.col("_n")),
-        _defect(conflicting, "conflicting_header", F.col("_n")),
-        _defect(repeated, "repeated_header", F.col("_n")),
-        _defect(rep_col, "repeated_column", F.col("_n")),
-        _defect(empty, "empty_section", F.col("_n")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ``sections`` are those of the same lines (see :func:`decode.sections`).  Lines are
+    read twice: for one aggregate per file, and to match ``D`` records to
+    sections, which finds orphans and empty sections together.  Defects of a
+    file as a whole count once, also if it has several wrong footers.
+    """
+    per_file = _line_defects(lines)
+    names = "column_headers"
+    opened = sections.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_opened"),
+        F.count_distinct(F.struct(*decode.KEY, names)).alias("n_lists"),
+        F.count_distinct(F.struct(*decode.KEY)).alias("n_keys"),
+        F.count_distinct("section_line").alias("n_sections"),
+        F.count_if(F.size(F.array_distinct(names)) < F.size(names)).alias("repeated_column"),
+    )
+    data = decode.data_lines(decode.good_lines(lines, "drop")).select("file_path", "line_no", *decode.KEY)
+    ranges = sections.select("file_path", *decode.KEY, "i_line", "next_i_line", "section_line")
+    d, s = data.alias("d"), (F.broadcast(ranges) if broadcast_sections else ranges).alias("s")
+    same_key = [F.col(f"d.{c}") == F.col(f"s.{c}") for c in ("file_path", *decode.KEY)]
+    after = F.col("d.line_no") > F.col("s.i_line")
+    before = F.col("s.next_i_line").isNull() | (F.col("d.line_no") < F.col("s.next_i_line"))
+    matched = d.join(s, [*same_key, after, before], "left").groupBy("d.file_path", "s.section_line").agg(F.count(F.lit(1)).alias("n"))
+    matched = matched.groupBy("file_path").agg(
+        F.count("section_line").alias("n_filled"), F.sum(F.when(F.col("section_line").isNull(), F.col("n"))).alias("n_orphans")
+    )
+    found = per_file.join(opened, "file_path", "left").join(matched, "file_path", "left")
+    count = lambda name: F.coalesce(F.col(name).cast("bigint"), F.lit(0))
+    defects = {
+        **{name: count(name) for name in ("missing_footer", "footer_mismatch", "invalid_publish_time", "empty_id3")},
+        "quarantined_lines": count("bad_lines") + count("n_orphans"),
+        "conflicting_header": count("n_lists") - count("n_keys"),
+        "repeated_header": count("n_opened") - count("n_lists"),
+        "repeated_column": count("repeated_column"),
+        "empty_section": count("n_sections") - count("n_filled"),
+    }
+    listed = F.array(*(F.struct(F.lit(name).alias("defect"), n.alias("n")) for name, n in defects.items()))
+    return found.select(F.col("file_path").alias("original_filename"), F.inline(listed)).where(F.col("n") > 0)
 
 
 def duplicate_data_rows(rows_df: DataFrame) -> DataFrame:

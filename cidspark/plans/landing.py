@@ -136,8 +136,11 @@ class Landing(ReportRead):
             first = archive_lines(self.spread(self.report_archives), mode=self.mode, first_only=True)
             heads = heads.unionByName(first.select(*LINE_COLUMNS))
         keep = decode.files(decode.good_lines(heads, self.mode)).where(predicate)
-        keep = keep.select(F.col("original_filename").alias("_keep")).distinct().persist()
+        return self.only_files(keep.select("original_filename"))
 
+    def only_files(self, names: DataFrame) -> Landing:
+        """The same folder with only the files and archives in ``names.original_filename``."""
+        keep = names.select(F.col("original_filename").alias("_keep")).distinct().persist()
         chosen = Landing(self.spark, self.folder, self.mode, self.include_archives)
         lines = self.report_lines.join(keep, F.col("file_path") == F.col("_keep"), "left_semi")
         # The explode keeps Catalyst from checking the text of every line before the join.

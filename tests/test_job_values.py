@@ -67,6 +67,24 @@ def test_inventory_defects_and_lateness(spark, copies):
     assert bag(audits.approx_lag_quantiles(spark, copies)) == [("R", 2, 3600.0, 7200.0, 7200.0)]
 
 
+def test_every_kind_of_defect(spark, landing):
+    """Made-up damage: wrong footers, headers without time or third id, odd sections and lines."""
+    footer = 'C,"END OF REPORT",'
+    folder = landing({
+        "/f.CSV": report("R", "I,K,A,1,X,X", "I,K,A,1,X,X", "I,K,A,1,Y", "D,K,A,1,1", "D,K,Z,1,1", "what", "", "C,remark", footer + "3", footer + "x"),
+        "/g.CSV": ["C,S,R,F,T,2024/13/01,00:00:00,1,2", "I,K,A,1,X", "D,K,A,1,1", footer + "4"],
+        "/h.CSV": ["D,K,A,1,1", "I,K,A,1,X", "D,K,A,1,1", footer + "4"],
+    }, {})
+    found = {}
+    for name, defect, n in bag(audits.malformed_file_audit(spark, folder)):
+        found.setdefault(name, {})[defect] = n
+    assert found == {
+        "/f.CSV": {"footer_mismatch": 1, "quarantined_lines": 4, "conflicting_header": 1, "repeated_header": 1, "repeated_column": 2, "empty_section": 1},
+        "/g.CSV": {"invalid_publish_time": 1, "empty_id3": 1},
+        "/h.CSV": {"quarantined_lines": 1},
+    }
+
+
 def test_exports(spark, copies):
     assert bag(audits.convert_reports_to_tables(spark, copies)) == [("K_A_1", 10, 6), ("K_B_1", 0, 0)]
     assert bag(audits.daily_partition_export(spark, copies)) == [("K_A_1", DAY.date(), 8), ("K_A_1", NEXT.date(), 2)]

@@ -4,7 +4,8 @@ An item of ``m`` words may differ in up to ``k = error_rate * m`` words.  It is
 cut into ``k + 1`` pieces: whatever the ``k`` edits hit, one piece stays whole
 (the pigeonhole principle).  Documents are searched for exact pieces by hash,
 and only around a hit does Myers' bit-parallel algorithm measure the distance
-in words.  Case and ASCII punctuation do not count.
+in words.  Case and ASCII punctuation do not count.  Items of fewer than five words
+allow no change and are found as they are.
 
 The benchmark is read in blocks of bounded size, and each block is held against
 all documents, so documents are never shuffled and no document is skipped.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from cidspark.llm import words
 
 ERROR_RATE = 0.2
-MIN_WORDS = 5
+MIN_WORDS = 3
 BLOCK_BYTES = 8 << 20
 LEAKS = "array<struct<item_id:bigint,distance:int,item_words:int,start_word:bigint>>"
 

@@ -21,13 +21,14 @@ from cidspark.llm import words
 from cidspark.llm.training import fit_in_task, fold
 
 BUCKETS = 1 << 13
+SLICE_BYTES, SLICE_ROWS = 1 << 18, 512  # counts of one row take 64 KB
 SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20000
 UNKNOWN = "und"
 
 
 def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Counts of hashed character n-grams, a few rows of texts at a time; all zero for texts without a letter."""
-    for part in words.slices(iter([pa.record_batch([texts], ["text"])]), "text", 1 << 18):
+    for part in words.slices(iter([pa.record_batch([texts], ["text"])]), "text", SLICE_BYTES, SLICE_ROWS):
         rows = [(t or "").replace("\0", " ").lower() for t in part.column("text").to_pylist()]
         code = np.frombuffer(("\0".join(rows) + "\0\0\0").encode("utf-32-le", "replace"), np.uint32)
         row = np.cumsum(code == 0) - (code == 0)

@@ -10,7 +10,7 @@ The trie has a level of words and a level of followers.  Followers of all words
 form one rising sequence, split by pointers that rise as well, and both are kept
 as Elias-Fano codes in mapped memory.  A follower is found by a successor search
 within its context.  Probabilities are smoothed by absolute discounting and
-stored in one byte each.  A shard discounts by its own pairs; when texts are
+stored as codes of two bytes.  A shard discounts by its own pairs; when texts are
 scored, the discount of the whole corpus takes that one's place.
 """
 
@@ -31,7 +31,7 @@ from cidspark.session import stored
 
 CHUNK_WORDS, SHARD_WORDS = 3 << 18, 1 << 20
 START, END = np.uint64(1), np.uint64(2)
-STEP = 0.03  # decades between neighbouring byte codes of a probability
+TOP, STEP = (1 << 16) - 1, 0.0003  # greatest code of a probability, and decades between neighbouring ones
 CHUNKS = "chunk long, doc_id array<long>, held_out array<boolean>, n_tokens array<int>, vocabulary binary, tokens binary"
 ASKED = "shard long, chunk long, words binary, counts binary, n_followers binary, followers binary, pair_counts binary"
 ANSWERS = "shard long, chunk long, n_words long, once long, twice long, counts binary, rest binary, found binary"
@@ -92,12 +92,12 @@ class EliasFano:
 
 
 def coded(p: np.ndarray) -> np.ndarray:
-    """Probabilities as bytes on a logarithmic scale; 0 is none."""
-    return np.where(p > 0, np.clip(255 + np.round(np.log10(np.maximum(p, 1e-12)) / STEP), 1, 255), 0).astype(np.uint8)
+    """Probabilities down to 10**-19 as two-byte codes on a logarithmic scale; 0 is none."""
+    return np.where(p > 0, np.clip(TOP + np.round(np.log10(np.maximum(p, 1e-19)) / STEP), 1, TOP), 0).astype(np.uint16)
 
 
 def decoded(code: np.ndarray) -> np.ndarray:
-    return np.where(code > 0, 10.0 ** ((code.astype(np.float64) - 255) * STEP), 0.0)
+    return np.where(code > 0, 10.0 ** ((code.astype(np.float64) - TOP) * STEP), 0.0)
 
 
 def discount_of(once: int, twice: int) -> float:
@@ -121,14 +121,14 @@ class Trie:
         self.rest = coded(np.where(seen > 0, discount * kinds / np.maximum(seen, 1), 1.0))
 
     def probabilities(self, context: np.ndarray, follower: np.ndarray) -> np.ndarray:
-        """Byte codes of the discounted probability of each follower after its context; 0 if never seen."""
+        """Codes of the discounted probability of each follower after its context; 0 if never seen."""
         at = self.followers.successor((context.astype(np.uint64) << np.uint64(32)) + follower)
         ends = self.pointers.values()[context + 1].astype(np.int64)
         inside = np.flatnonzero(at < ends)
         same = self.followers.low_bits(at[inside]) == (follower[inside].astype(np.uint64) & np.uint64((1 << self.followers.width) - 1))
         high = (np.flatnonzero(self.followers.unary()) - np.arange(self.followers.n))[at[inside]]
         same &= high.astype(np.uint64) == ((context[inside].astype(np.uint64) << np.uint64(32)) + follower[inside]) >> np.uint64(self.followers.width)
-        out = np.zeros(len(context), np.uint8)
+        out = np.zeros(len(context), np.uint16)
         out[inside[same]] = self.found[at[inside[same]]]
         return out
 
@@ -223,13 +223,13 @@ def finish(shards: int, trained: int, known: int, discount: float):
         (row,) = chunks.to_pylist()
         c = read_chunk(row, shards)
         rows = sorted(answers.to_pylist(), key=lambda r: r["shard"])
-        counts, rest, found = (np.concatenate([np.frombuffer(r[k], t) for r in rows]) for k, t in (("counts", np.int64), ("rest", np.uint8), ("found", np.uint8)))
+        counts, rest, found = (np.concatenate([np.frombuffer(r[k], t) for r in rows]) for k, t in (("counts", np.int64), ("rest", np.uint16), ("found", np.uint16)))
         # Every word has a follower each time it is seen, an end has none, and there are as many starts as ends.
         seen, end = counts.copy(), c["words"] == END
         seen[c["words"] == START], seen[end] = counts[end], 0
-        own = np.repeat([discount_of(r["once"], r["twice"]) for r in rows], [len(r["rest"]) for r in rows])
+        own = np.repeat([discount_of(r["once"], r["twice"]) for r in rows], [len(r["rest"]) // 2 for r in rows])
         rest = np.where(seen > 0, decoded(rest) * discount / own, 1.0)
-        # Pair counts are whole numbers, so the byte codes give back small ones exactly.
+        # Pair counts are whole numbers, so the codes give back those below a thousand exactly.
         pair_counts = np.round(decoded(found) * seen[c["context"]] + own[c["context"]])
         found = np.where(found > 0, (pair_counts - discount) / np.maximum(seen[c["context"]], 1), 0.0)
         base = (counts + 0.1) / (trained + 0.1 * (known + 1))

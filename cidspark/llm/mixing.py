@@ -150,12 +150,15 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     One row per row of ``docs`` (``doc_id``, ``source``, ``text``; others are
     ignored): ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` of its
-    source and ``taken``, its words in the mix with repeats.  NULL is a source of
-    its own.  Empty texts take 0; an empty table gives no rows.  Reruns agree.
+    source, ``taken``, its words in the mix with repeats, and ``pieces``: the slot of
+    the schedule that takes each piece of it, the word where that piece starts and
+    its length.  Pieces in the order of their slots are the mixed corpus.  NULL is a
+    source of its own.  Empty texts take 0; an empty table gives no rows.  Reruns agree.
     """
     pieces = mixed_pieces(stored(document_sizes(docs), "mix-sizes"))
     keys = ["row", "doc_id", "source", "size", "source_size", "target"]
-    return pieces.groupBy(*keys).agg(F.sum("words").alias("taken")).drop("row")
+    piece = F.when(F.col("words") > 0, F.struct("slot", "from_word", "words"))
+    return pieces.groupBy(*keys).agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")).drop("row")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Main text of web pages: known page furniture by markup, the rest by repetition on its host.
 
-Text inside a page's article is its main text.  Menus, headers, footers, side
+Text inside a page's article is its main text, and nothing beside the article is.  Menus, headers, footers, side
 bars, notices, adverts, forms, scripts and comments are dropped by their tags,
-classes and roles.  Text that markup does not settle is judged by its host:
+classes and roles.  The text of pages without an article is judged by its host:
 all such text of a host forms one suffix array, and runs of at least ``RUN``
 words that occur on two or more distinct pages are boilerplate.  What they cover
 is removed, and unique runs stay.  Pages are distinct if their words differ, so
@@ -41,6 +41,8 @@ LABELS = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice popup modal menu navbar navigation breadcrumb breadcrumbs "
     "sidebar complementary contentinfo footer comment comments replies share social related newsletter subscribe login search".split()
 )
+# Parts of names like "no-sidebar" or "ad-free", which do not name what they hold.
+NEGATIONS = frozenset("no non not has have with without free hide hidden".split())
 # Furniture that, next to an article, can hold articles of its own.
 ASIDES = frozenset("aside nav footer comment comments replies related".split())
 BLOCKS = frozenset(
@@ -107,14 +109,21 @@ def element_ends(tags: list[tuple[int, int, str, bool, str]], size: int) -> dict
     return ends
 
 
+def label_names(attributes: str) -> set[str]:
+    """The names in class, id and role, and their parts: "comment-list" is also "comment" and "list"."""
+    names = " ".join("".join(m) for m in LABEL.findall(attributes)).lower().split() if "=" in attributes else []
+    parts = [re.split(r"[-_]+", name) for name in names]
+    return {*names, *(part for own in parts if NEGATIONS.isdisjoint(own) for part in own)}
+
+
 def is_furniture(tag: str, attributes: str, in_main: bool, holds_main: bool, after_article: bool) -> bool:
     """Whether an element is page furniture.  What holds an article is not, except comments and the like that follow one or are in it."""
     if tag in ("body", "html", "article", "main"):
         return False
-    names = {tag, *" ".join("".join(m) for m in LABEL.findall(attributes)).lower().split()} if "=" in attributes else {tag}
+    names = label_names(attributes)
     if holds_main:
-        return after_article and not ASIDES.isdisjoint(names)
-    return tag in FURNITURE or (tag == "header" and not in_main) or not LABELS.isdisjoint(names - {tag})
+        return after_article and not ASIDES.isdisjoint({tag, *names})
+    return tag in FURNITURE or (tag == "header" and not in_main) or not LABELS.isdisjoint(names)
 
 
 def text_blocks(page: str) -> list[tuple[str, bool]]:
@@ -152,31 +161,32 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
     return blocks
 
 
-def open_words(blocks: list[tuple[str, bool]]) -> pa.Array:
-    """The text that markup leaves open."""
-    return pa.array(["\n".join(t for t, main in blocks if not main)], pa.string())
+def main_blocks(page: str) -> tuple[list[str], bool]:
+    """The text blocks of the page's article, or all of them if it has none; and whether it has none."""
+    blocks = text_blocks(page)
+    article = [text for text, main in blocks if main]
+    return article or [text for text, _ in blocks], not article
 
 
 def run_heads(pages: pa.Array) -> pa.Array:
-    """For each page a hash of all its open text, and of the run of words from each place of it."""
+    """For each page without an article a hash of all its text, and of the run of words from each place of it."""
     out = []
     for page in pages.to_pylist():
-        blocks = text_blocks(page or "")
-        # An article with other text around it settles nothing about that text; a page without one is open as a whole.
-        hashes = words.word_hashes(open_words(blocks))[0] if not all(main for _, main in blocks) else np.zeros(0, np.uint64)
+        blocks, is_open = main_blocks(page or "")
+        hashes = words.word_hashes(pa.array(["\n".join(blocks)], pa.string()))[0] if is_open else np.zeros(0, np.uint64)
         content = int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
         out.append({"content": content, "heads": words.gram_hashes(hashes, RUN).view(np.int64)})
     return pa.array(out, pa.struct([("content", pa.int64()), ("heads", pa.list_(pa.int64()))]))
 
 
 def main_text(pages: pa.Array, repeated: pa.Array) -> pa.Array:
-    """The article and the unique runs of each page, given where repeated runs start in its open text."""
+    """The article and the unique runs of each page, given where repeated runs start in pages without one."""
     out = []
     for page, starts in zip(pages.to_pylist(), repeated.to_pylist(), strict=True):
         covered = {k + i for k in starts or () for i in range(RUN)}
         kept, at = [], 0
-        for text, main in text_blocks(page or ""):
-            if not main and covered:
+        for text in main_blocks(page or "")[0]:
+            if covered:
                 # Words are counted as they are hashed, between ASCII white space.
                 own = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
                 text = " ".join(w for k, w in enumerate(own, at) if k not in covered)

@@ -109,8 +109,8 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, to bound a task's memory."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 21, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text and at most ``rows`` rows, to bound a task's memory."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -118,6 +118,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 21)
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            to = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + size, side="right"))))
             yield batch.slice(at, to - at)
             at = to

@@ -53,6 +53,11 @@ def test_edited_copies_are_found(spark):
     assert got == {1: [(7, 0)], 2: [(7, 0)], 3: [(7, 2)], 4: [(7, 1)], 5: [], 6: [], 7: [], 8: [], 9: [(7, 0)]}
 
 
+def test_short_items_are_found_as_they_are(spark):
+    docs = [(1, "So, who wrote this book?", None), (2, "who wrote this long book", None), (3, "in the end", None)]
+    assert found(spark, docs, [(1, "who wrote this book", 0), (2, "In the end!", 0), (3, "the end", 0)]) == {1: [(1, 0)], 2: [], 3: [(2, 0)]}
+
+
 def test_text_split_over_two_documents_is_no_leak(spark):
     w = ITEM.split()
     assert found(spark, [(1, " ".join(w[:8]), None), (2, " ".join(w[8:]), None)], [(1, ITEM, 0)]) == {1: [], 2: []}

@@ -50,7 +50,12 @@ def test_followers_of_a_word_sum_to_one():
     contexts = np.array([5, 9], np.uint64)
     trie = lm.Trie(contexts, np.array([6, 0]), np.array([0, 0, 0]), np.array([1, 2, 7], np.uint32), np.array([3, 2, 1]))
     found = lm.decoded(trie.probabilities(np.zeros(4, np.int64), np.array([1, 2, 7, 3], np.uint32)))
-    assert found[3] == 0 and found.sum() + lm.decoded(trie.rest)[0] == pytest.approx(1, abs=0.05) and lm.decoded(trie.rest)[1] == 1
+    assert found[3] == 0 and found.sum() + lm.decoded(trie.rest)[0] == pytest.approx(1, abs=0.001) and lm.decoded(trie.rest)[1] == 1
+
+
+def test_rare_followers_of_a_frequent_word_keep_their_probability():
+    p = np.array([1e-9, 3e-15, 0.5, 0.0])
+    assert lm.decoded(lm.coded(p)) == pytest.approx(p, rel=4e-4)
 
 
 def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
@@ -61,7 +66,7 @@ def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
     few = {r.doc_id: r.score for r in lm.score_texts(docs).collect()}
     monkeypatch.setattr(lm, "SHARD_WORDS", 40)
     many = {r.doc_id: r.score for r in lm.score_texts(docs).collect()}
-    assert len(few) == 150 and many == pytest.approx(few, abs=0.15)
+    assert len(few) == 150 and many == pytest.approx(few, abs=0.01)
 
 
 def test_empty_table(spark):

@@ -33,7 +33,8 @@ def test_mix_meets_its_targets(spark, seed):
     assert len(got) == len(rows)
     sizes, taken, target = {}, {}, {}
     for r in got:
-        assert 0 <= r.taken <= 2 * r.size
+        assert 0 <= r.taken <= 2 * r["size"] and r.taken == sum(p.words for p in r.pieces)
+        assert all(0 <= p.from_word <= r["size"] - p.words for p in r.pieces)
         sizes[r.source] = sizes.get(r.source, 0) + r["size"]
         taken[r.source] = taken.get(r.source, 0) + r.taken
         target[r.source] = r.target
@@ -43,6 +44,16 @@ def test_mix_meets_its_targets(spark, seed):
     assert sorted(map(str, got)) == sorted(map(str, mixing.mix_documents(docs.repartition(5)).collect()))
 
 
+def test_pieces_in_slot_order_hold_the_shares_of_sources(spark):
+    rows = [(k, "w " * 5000, "ab"[k % 2]) for k in range(80)]
+    got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    pieces = sorted((p.slot, r.source, p.words) for r in got for p in r.pieces)
+    share = {s: next(r.target for r in got if r.source == s) / 600_000 for s in "ab"}
+    for at in range(0, len(pieces) - 100, 50):
+        part = pieces[at : at + 100]
+        assert sum(n for _, s, n in part if s == "a") / sum(n for _, _, n in part) == pytest.approx(share["a"], abs=0.08)
+
+
 def test_any_stretch_of_the_schedule_holds_the_shares(spark):
     targets = spark.createDataFrame([(1, 6000.0), (2, 3000.0), (3, 1000.0), (4, 0.0)], "place int, target double")
     slots = [r.place for r in mixing.schedule(targets, 10).orderBy("slot").collect()]

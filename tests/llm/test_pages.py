@@ -46,6 +46,17 @@ def test_wrappers_of_an_article_are_kept():
     assert text_blocks(f"{story}<div id='comments'><article>first!</article></div><aside><article>more</article></aside>") == [("story", True)]
 
 
+def test_parts_of_names_mark_furniture():
+    story = "".join(f"<div class='{name}'>x</div>" for name in ("comment-list", "cookie-banner", "ad-container", "site-footer", "share_buttons"))
+    story = f"<article><p class='no-ads'>a</p>{story}<p class='lead shadow address'>b</p></article><div class='comment-list'><article>first!</article></div>"
+    assert text_blocks(story) == [("a", True), ("b", True)]
+
+
+def test_text_beside_an_article_is_left_out(spark):
+    rows = [(1, "u", "<div>Accept all</div><article>story</article>more"), (2, "u", "<article> </article><div>story</div>")]
+    assert [t for _, t, _ in sorted(texts(spark, rows))] == ["story", "story"]
+
+
 def test_left_out_end_tags_lose_no_text():
     def kept(page):
         return [text for text, _ in text_blocks(page)]

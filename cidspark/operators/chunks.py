@@ -44,7 +44,7 @@ def split_sections(read: ReportRead, sizes: DataFrame, max_rows: int, min_split_
 
 
 def chunk_index(read: ReportRead, sizes: DataFrame, max_rows: int = 50000, min_split_bytes: int = 1048576) -> DataFrame:
-    """One row per chunk: its section, ``chunk_no``, ``from_line``, ``to_line`` and ``n_rows``.
+    """One row per chunk: its section and report key, ``chunk_no``, ``from_line``, ``to_line`` and ``n_rows``.
 
     ``sizes`` has ``original_filename`` and ``file_size`` (bytes as stored: compressed for
     an archive).  A file of unknown size keeps its sections whole, and a section
@@ -66,6 +66,7 @@ def chunk_index(read: ReportRead, sizes: DataFrame, max_rows: int = 50000, min_s
     left = F.col("n_rows") - (F.col("chunk_no") - 1) * max_rows
     return read.sections_counted.join(ends, SECTION, "left").select(
         *SECTION,
+        *KEY,
         F.coalesce("chunk_no", F.lit(1)).alias("chunk_no"),
         F.coalesce("from_line", F.lit(0)).cast("bigint").alias("from_line"),
         "to_line",
@@ -82,28 +83,34 @@ def chunks(read: ReportRead, sizes: DataFrame, max_rows: int = 50000, min_split_
     """
     index = chunk_index(read, sizes, max_rows, min_split_bytes).persist()
     (held,) = index.agg(F.coalesce(F.sum(F.length("original_filename") + 64), F.lit(0))).first()
-    small = held <= BROADCAST_BYTES
-    ranges = index.select(F.col("original_filename").alias("_file"), F.col("section_line").alias("_section"), "chunk_no", "from_line", "to_line")
+    ranges = index.select(*(F.col(c).alias("_" + c) for c in [*SECTION, *KEY]), "chunk_no", "from_line", "to_line")
+    # Data records were joined to their sections by file and report key.  Chunks are found and gathered
+    # by the same columns, so no split row is shuffled again; the section is therefore a range, not a key.
     inside = (
-        (F.col("original_filename") == F.col("_file"))
-        & (F.col("section_line") == F.col("_section"))
+        (F.col("section_line") >= F.col("_section_line"))
+        & (F.col("section_line") <= F.col("_section_line"))
         & (F.col("line_no") >= F.col("from_line"))
         & (F.col("to_line").isNull() | (F.col("line_no") < F.col("to_line")))
     )
-    placed = read.rows.select(*SECTION, "line_no", "datarow").join(F.broadcast(ranges) if small else ranges, inside)
-    nested = placed.groupBy(*SECTION, "chunk_no").agg(F.sort_array(F.collect_list(F.struct("line_no", "datarow"))).alias("_items"))
-    opened = read.meta.where(F.col("i_line") == F.col("section_line")).withColumnRenamed("file_path", "original_filename")
-    opened = opened.select(*SECTION, *HEADER_COLUMNS, *KEY, "column_headers").dropDuplicates(SECTION)
-    known = index.select(*SECTION, "chunk_no").join(opened, SECTION)
-    return known.join(nested, [*SECTION, "chunk_no"], "left").select(
-        *CHUNK_COLUMNS[:-1], F.coalesce(F.col("_items.datarow"), F.array().cast("array<array<string>>")).alias("data"), "chunk_no"
+    for name in ("original_filename", *KEY):
+        inside = inside & (F.col(name) == F.col("_" + name))
+    placed = read.rows.join(F.broadcast(ranges) if held <= BROADCAST_BYTES else ranges, inside)
+    items = F.sort_array(F.collect_list(F.struct("line_no", "datarow")))
+    described = [*HEADER_COLUMNS, "column_headers"]
+    filled = placed.groupBy("original_filename", *KEY, "section_line", "chunk_no").agg(
+        *(F.first(name).alias(name) for name in described), items["datarow"].alias("data")
     )
+    opened = read.meta.where(F.col("i_line") == F.col("section_line")).withColumnRenamed("file_path", "original_filename")
+    opened = opened.select(*SECTION, *described).dropDuplicates(SECTION)
+    empty = index.where("n_rows = 0").join(opened, SECTION).withColumn("data", F.array().cast("array<array<string>>"))
+    columns = [*CHUNK_COLUMNS, "chunk_no"]
+    return filled.select(*columns).unionByName(empty.select(*columns))
 
 
 def rows_per_chunk(read: ReportRead, sizes: DataFrame, max_rows: int = 50000, min_split_bytes: int = 1048576) -> DataFrame:
     """Data rows in each chunk, numbered in line order within its section."""
     index = chunk_index(read, sizes, max_rows, min_split_bytes)
-    named = read.sections_counted.select(*SECTION, *KEY, "column_headers")
+    named = read.sections_counted.select(*SECTION, "column_headers")
     return index.join(named, SECTION).select("original_filename", *KEY, "column_headers", "chunk_no", index.n_rows)
 
 

@@ -45,3 +45,9 @@ def test_chunks_shuffle_no_split_rows(spark, landing, unbroadcast, monkeypatch):
     found = shuffled(table)
     assert found and not [block for block in found if "datarow" in block or "_items" in block or " data#" in block]
     assert sorted(r["data"] for r in table.collect()) == [[["6", "STH1"]], [["NTH1", "10"]], [["NTH1", "30"]], [["NTH1", "5"]], [["STH1", "20"]]]
+
+
+def test_lines_of_chosen_files_are_not_shuffled(spark, landing, unbroadcast):
+    chosen = Landing(spark, landing(FILES, {})).where_files(F.col("system") == "HUB.B")
+    assert not [block for block in shuffled(chosen.report_lines) if "value#" in block]
+    assert chosen.rows.count() == 3

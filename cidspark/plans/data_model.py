@@ -59,7 +59,7 @@ def load_data_model(spark: SparkSession, folder: str, out_dir: str | None = None
     landing = Landing(spark, folder)
     base = out_dir or fresh_dir(spark, "data-model")
     model = typed.schemas(landing.report_schema)
-    by_report = reports.rows_by_report(landing.rows)
+    by_report = reports.rows_by_report(landing.rows, landing.layouts, current.ORDER)
     counts = {tuple(r)[:3]: r["n"] for r in by_report.groupBy(*decode.KEY).agg(F.count(F.lit(1)).alias("n")).collect()}
     found = []
     for key in sorted({*model, *counts}, key=str):
@@ -68,7 +68,7 @@ def load_data_model(spark: SparkSession, folder: str, out_dir: str | None = None
             continue
         name = reports.view_name(*key)
         if key in counts:
-            layout = landing.layouts_for([key])[key]
+            layout = landing.layouts[key]
             report = reports.report_frame(reports.report_rows(by_report, key), key, layout, keep=current.ORDER)
         else:
             report = by_report.limit(0).select(*current.ORDER)

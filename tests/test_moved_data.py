@@ -51,3 +51,13 @@ def test_lines_of_chosen_files_are_not_shuffled(spark, landing, unbroadcast):
     chosen = Landing(spark, landing(FILES, {})).where_files(F.col("system") == "HUB.B")
     assert not [block for block in shuffled(chosen.report_lines) if "value#" in block]
     assert chosen.rows.count() == 3
+
+
+def test_rows_by_report_keep_column_lists_only_where_a_report_has_several(spark, landing):
+    read = Landing(spark, landing(FILES, {}))
+    stored = reports.rows_by_report(read.rows, read.layouts, ["original_filename"])
+    assert stored.columns == ["original_filename", *decode.KEY, "column_headers", "datarow", "report"]
+    lists = {(r["report"], tuple(r["column_headers"] or ())) for r in stored.collect()}
+    assert lists == {("SPOT_PRICE_1", ()), ("SPOT_LOAD_1", ("REGION", "MW")), ("SPOT_LOAD_1", ("MW", "REGION"))}
+    load = reports.report_frame(reports.report_rows(stored, ("SPOT", "LOAD", 1)), ("SPOT", "LOAD", 1), read.layouts["SPOT", "LOAD", 1])
+    assert {(r["REGION"], r["MW"]) for r in load.collect()} == {("NTH1", "5"), ("STH1", "6")}

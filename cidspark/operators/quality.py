@@ -143,8 +143,14 @@ def file_defects(lines: DataFrame, sections: DataFrame, broadcast_sections: bool
 
 
 def duplicate_data_rows(rows_df: DataFrame) -> DataFrame:
-    """Exact repeated data rows per report key (same file and values)."""
-    per_row = rows_df.groupBy(*decode.KEY, "original_filename", "datarow").agg(F.count(F.lit(1)).alias("_c"))
+    """Exact repeated data rows per report key (same file and values).
+
+    Almost every row is a group of its own, so groups are kept by a SHA-256 digest of the
+    values, which takes a fraction of their memory.  Values joined by commas split the same
+    way again, so the joined text stands for them.
+    """
+    digest = F.unhex(F.sha2(F.concat_ws(",", "datarow"), 256)).alias("_digest")
+    per_row = rows_df.groupBy(*decode.KEY, "original_filename", digest).agg(F.count(F.lit(1)).alias("_c"))
     per_file = per_row.groupBy(*decode.KEY, "original_filename").agg(
         F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )

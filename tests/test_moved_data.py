@@ -61,3 +61,11 @@ def test_rows_by_report_keep_column_lists_only_where_a_report_has_several(spark,
     assert lists == {("SPOT_PRICE_1", ()), ("SPOT_LOAD_1", ("REGION", "MW")), ("SPOT_LOAD_1", ("MW", "REGION"))}
     load = reports.report_frame(reports.report_rows(stored, ("SPOT", "LOAD", 1)), ("SPOT", "LOAD", 1), read.layouts["SPOT", "LOAD", 1])
     assert {(r["REGION"], r["MW"]) for r in load.collect()} == {("NTH1", "5"), ("STH1", "6")}
+
+
+def test_repeated_rows_are_counted_without_keeping_their_values(spark, landing):
+    again = {"/landing/c.CSV": FILES["/landing/a.CSV"] + FILES["/landing/a.CSV"][2:3]}
+    counted = quality.duplicate_data_rows(Landing(spark, landing(again, {})).rows)
+    keys = [line for block in steps(counted, "HashAggregate") for line in block.split("\n") if line.startswith("Keys")]
+    assert keys and not [line for line in keys if "datarow" in line]
+    assert [tuple(r) for r in counted.collect()] == [("SPOT", "PRICE", 1, 3, 2, 1, 1)]

@@ -272,6 +272,23 @@ def test_text_file_stream_ingests_whole_files(spark):
     jobs.ingest(text_file_stream(spark, src + "/*.CSV", files_per_batch=2), out, ckpt)
     got = {(r.report_subtype, r.report_version): (r.n_rows, r.n_files) for r in jobs.ingest_summary(spark, out).collect()}
     assert got == {("UNIT", 1): (9, 3), ("UNIT", 2): (3, 3)}
+    lines = read_text_lines(spark, src + "/*.CSV")
+    columns = ["original_filename", *decode.KEY, "column_headers", "datarow", "line_no"]
+    scanned = decode.rows(lines, "drop").select(*columns)
+    assert sorted(map(repr, jobs.ingested_rows(spark, out).select(*columns).collect())) == sorted(map(repr, scanned.collect()))
+
+
+def test_streamed_batches_decode_data_where_it_is_read(spark):
+    from cidspark.streaming.landing import decoded_batch
+
+    lines = [("A.CSV", n, value) for n, value in enumerate(["C,S,R", "I,K,A,1,X", "D,K,A,1,5"], start=1)]
+    batch = spark.createDataFrame(lines, "file_path string, line_no bigint, value string")
+    with decoded_batch(batch) as read:
+        plan = read.rows._jdf.queryExecution().executedPlan().toString()
+        assert read.rows.count() == 1
+    # What follows is how the kept sections were made.
+    own = plan.split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin" in own and "SortMergeJoin" not in own
 
 
 def test_archives_opened_by_path_on_executors(spark):

@@ -291,6 +291,28 @@ def test_streamed_batches_decode_data_where_it_is_read(spark):
     assert "BroadcastHashJoin" in own and "SortMergeJoin" not in own
 
 
+def test_price_windows_decode_each_batch_once(spark, tmp_path):
+    from cidspark.streaming import jobs
+    from cidspark.streaming.landing import text_file_stream
+
+    prices = [f'D,DISPATCH,PRICE,4,"2024/01/01 00:{m:02}:00",NSW1,{m}' for m in (5, 10, 35)]
+    (tmp_path / "A.CSV").write_text("\n".join(["C,S,R", "I,DISPATCH,PRICE,4,SETTLEMENTDATE,REGIONID,RRP", *prices]))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(region):
+        seen.add(1)
+        return region
+
+    def columns(rows):
+        time, region, price = (F.get("datarow", i) for i in range(3))
+        region = F.udf(counted, "string", useArrow=False)(region)
+        return rows.select("original_filename", time.alias("SETTLEMENTDATE"), region.alias("REGIONID"), price.alias("RRP"))
+
+    jobs.region_price_windows(text_file_stream(spark, f"{tmp_path}/*.CSV"), f"{tmp_path}/out", f"{tmp_path}/ckpt", columns)
+    assert sorted((r.n_rows, r.avg_rrp) for r in jobs.windows_table(spark, f"{tmp_path}/out").collect()) == [(1, 35.0), (2, 7.5)]
+    assert seen.value == 3
+
+
 def test_archives_opened_by_path_on_executors(spark):
     from cidspark.sources.archives import list_archives
 

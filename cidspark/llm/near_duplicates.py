@@ -9,8 +9,9 @@ probability equal to their weighted Jaccard similarity.  Only about
 
 Texts that agree on all coordinates of a band are candidates.  Exact copies are
 joined first.  In each band the others are compared with the band's most typical
-member, not with each other; only members that are still in different groups
-after that meet directly.  So a group of copies costs its size, not its square.
+member, its hub, not with each other.  Members that are still in different groups
+after that meet only if they deviate from the hub in the same uncommon places, as all
+similar ones do.  So a group of copies costs its size, not its square.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from cidspark.session import stored
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 6
-SIGNATURE = "struct<node:bigint,size:bigint,bands:array<bigint>>"
+SIGNATURE = "struct<node:bigint,bands:array<bigint>>"
 
 
 def uniform(x: np.ndarray) -> np.ndarray:
@@ -86,8 +87,8 @@ def each_text(texts: pa.Array):
 
 
 def signature(text: Column, counted: bool) -> Column:
-    """Identity, number of shingles and band keys of each text; NULL for texts without words."""
-    kind = pa.struct([("node", pa.int64()), ("size", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    """Identity and band keys of each text; NULL for texts without words."""
+    kind = pa.struct([("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
     def sign(texts: pa.Array) -> pa.Array:
         out = []
@@ -102,7 +103,7 @@ def signature(text: Column, counted: bool) -> Column:
             bands = np.arange(BANDS, dtype=np.uint64)
             for row in darts.T:
                 bands = words.mix(bands * np.uint64(words.BASE) + row)
-            out.append({"node": node.view(np.int64)[0], "size": int(weights.sum()), "bands": bands.view(np.int64)})
+            out.append({"node": node.view(np.int64)[0], "bands": bands.view(np.int64)})
         return pa.array(out, kind)
 
     sign.__annotations__ = {"texts": pa.Array, "return": pa.Array}
@@ -133,6 +134,43 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return both.where(common >= F.lit(least) * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
+def alike_deviations(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a``, ``b``) with one hub in different components, among them all that are similar.
+
+    ``members`` has ``hub``, ``node`` and ``component``; texts similar to their hub are in its component.
+    A text deviates from its hub by the shingles that only one of the two has.  Of two similar texts
+    in different components one is far from the hub, so about half of the other's deviation
+    at least lies in both.  Two sets with ``k`` common shingles, ordered from rare to common,
+    have one in common that is not among the last ``k - 1`` of either.  Only such shingles are joined.
+    """
+    hub_sets = sets.select(F.col("node").alias("hub"), F.col("set").alias("hub_set"))
+    both = members.where(F.col("node") != F.col("hub")).join(sets, "node").join(hub_sets, "hub")
+    only = F.array_union(F.array_except("set", "hub_set"), F.array_except("hub_set", "set"))
+    odd = both.select("hub", "node", "component", only.alias("only"), F.size("set").alias("own"), F.size("hub_set").alias("size"))
+
+    n, own, size = F.size("only"), F.col("own"), F.col("size")
+    common = (own + size - n) / 2
+    far = common < F.lit(least) * (own + size - common)
+    # The least that a similar text shares of this deviation: any such text, and one that is far from the hub.
+    k = F.greatest(F.lit(1), F.ceil(n - own * ((1 - least) / least) - 1e-9))
+    k_far = F.greatest(k, F.floor((n + (size - own) * ((1 - least) / (1 + least))) / 2 + 1e-9) + 1)
+    odd = stored(odd.select("hub", "node", "component", "only", far.alias("far"), k.alias("k"), k_far.alias("k_far")), "deviations")
+
+    text = ["hub", "node", "component", "far", "k", "k_far"]
+    each = odd.select(*text, F.explode("only").alias("shingle"))
+    # Shingles of one text alone are the rarest; they join nothing and need no place in the order.
+    held = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > 1)
+    order = each.join(held, ["hub", "shingle"]).groupBy(*text).agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("order"))
+    placed = order.select(*text, F.size("order").alias("n"), F.posexplode("order").alias("place", "one"))
+    left = F.col("n") - F.col("place")
+    rare = placed.select("hub", "node", "component", "one.shingle", (F.col("far") & (left >= F.col("k"))).alias("far"), (left >= F.col("k_far")).alias("any"))
+    rare = stored(rare.where(F.col("far") | F.col("any")), "rare-deviations")
+
+    other = rare.where("any").select("hub", "shingle", F.col("node").alias("node_"), F.col("component").alias("component_"))
+    pairs = rare.where("far").join(other, ["hub", "shingle"]).where(F.col("component") != F.col("component_"))
+    return pairs.select(F.greatest("node", "node_").alias("a"), F.least("node", "node_").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY, counted: bool = False) -> DataFrame:
     """The group of near-duplicates of each document.
 
@@ -144,12 +182,12 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY, counted: b
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signature(F.col("text"), counted).alias("s"))
     rows = stored(rows.select("doc_id", "text_hash", "s.*"), "text-signatures")
-    nodes = rows.where(F.col("node").isNotNull()).groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("chosen"), F.max("size").alias("size"))
+    nodes = rows.where(F.col("node").isNotNull()).groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("chosen"))
     nodes = stored(nodes, "distinct-texts")
 
-    chosen = nodes.select("node", "size", "chosen.*")
+    chosen = nodes.select("node", "chosen.*")
     keys = rows.join(chosen.select("node", F.struct("doc_id", "text_hash").alias("chosen")), "node").where(F.struct("doc_id", "text_hash").eqNullSafe(F.col("chosen")))
-    keys = keys.select("node", "size", F.explode("bands").alias("band")).distinct()
+    keys = keys.select("node", F.explode("bands").alias("band")).distinct()
     shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     keys = stored(keys.join(shared, "band"), "text-bands")
     # The text that shares its bands with the most others is the likeliest origin of a group of edited copies.
@@ -165,11 +203,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY, counted: b
 
     grouped = keys.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(F.col("low") != F.col("high"))
-    apart = grouped.join(split.select("band"), "band").select("band", "node", "size", "component")
-    other = apart.select("band", *(F.col(c).alias(f"{c}_") for c in ("node", "size", "component")))
-    fits = (F.col("size") >= F.col("size_") * least) & (F.col("size_") >= F.col("size") * least)
-    rest = apart.join(other, "band").where((F.col("node") > F.col("node_")) & (F.col("component") != F.col("component_")) & fits)
-    rest = rest.select(F.col("node").alias("a"), F.col("node_").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    apart = grouped.join(split.select("band"), "band").join(hubs, "band").select(F.col("hub.node").alias("hub"), "node", "component").distinct()
+    rest = alike_deviations(apart, sets, least).join(tried, ["a", "b"], "left_anti")
     components = connected_components(links.unionByName(similar(rest, sets, least)))
 
     members = chosen.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

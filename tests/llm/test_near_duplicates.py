@@ -61,6 +61,28 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in brute(rows)})
 
 
+def test_members_of_a_large_group_meet_only_if_they_can_be_similar(spark):
+    # Numbers stand for shingles: copies of one text with random edits, a third of which have an edited copy of their own.
+    random.seed(8)
+    sets = {0: set(range(100))}
+    for node in range(1, 400):
+        origin = sets[random.randrange(1, node)] if node > 1 and random.random() < 0.33 else sets[0]
+        edits = random.randrange(4, 16)
+        sets[node] = set(random.sample(sorted(origin), len(origin) - edits)) | {1000 * node + k for k in range(random.randrange(edits, edits + 3))}
+
+    def near(a, b):
+        return len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+
+    members = [(0, node, 0 if near(0, node) else node) for node in sets]
+    component = {node: c for _, node, c in members}
+    similar = {(a, b) for a in sets for b in range(1, a) if component[a] != component[b] and near(a, b)}
+    table = spark.createDataFrame([(node, sorted(s)) for node, s in sets.items()], "node long, set array<int>")
+    pairs = nd.alike_deviations(spark.createDataFrame(members, "hub long, node long, component long"), table, 0.8).collect()
+    apart = sum(component[a] != component[b] for a in sets for b in range(1, a))
+    assert similar and similar <= {(r.a, r.b) for r in pairs}
+    assert len(pairs) == len(set(pairs)) < apart / 10
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_groups(docs).collect() == [] and nd.without_near_duplicates(docs).collect() == []

@@ -6,6 +6,8 @@ import io
 import random
 import zipfile
 
+from pyspark.sql import functions as F
+
 from cidspark.operators import current
 from cidspark.plans import current_reports as cr
 from cidspark.plans import deliveries, scans
@@ -74,3 +76,18 @@ def test_versions_without_a_finished_write_are_ignored(spark, tmp_path):
     spark.range(1).write.parquet(f"{table}/v=1")
     spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/v=2")
     assert current.latest_version(spark, table) == 1
+
+
+def test_archives_stored_in_one_row_group_are_dealt_over_tasks(spark, tmp_path):
+    archives = [(f"/landing/{i:02}.zip", 200, b"x" * 200) for i in range(40)]
+    table = spark.createDataFrame(archives, "path string, length bigint, content binary")
+    table.coalesce(1).write.parquet(f"{tmp_path}/report_archives.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Many splits, of which only one holds the row group.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        landing = Landing(spark, str(tmp_path))
+        tasks = landing.spread(landing.report_archives).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(n for _, n in tasks) == 40 and max(n for _, n in tasks) < 40

@@ -98,3 +98,19 @@ def test_members_that_cannot_be_opened(spark, landing, make):
     assert {r.path: (r.status, r.n_rows) for r in scans.scan_zip_member(spark, folder).collect()} == {"/bad.zip": ("read", 0), "/good.zip": ("read", 2)}
     with pytest.raises(PySparkException, match="bad.zip|unreadable archive"):
         scans.scan_reports(spark, folder, mode="strict").collect()
+
+
+def test_a_report_of_few_files_is_read_without_shuffling_lines(spark, landing, monkeypatch):
+    head = "C,SYS,R,F,T,2024/01/01,00:00:00,1,2,3"
+    files = {f"/{i:02}.CSV": [head, "I,K,COMMON,1,X", f"D,K,COMMON,1,{i}"] for i in range(40)}
+    files["/rare.CSV"] = [head, "I,K,RARE,1,Y", "D,K,RARE,1,a", "D,K,RARE,1,b"]
+    monkeypatch.setattr(decode, "BROADCAST_BYTES", 2000)
+    read = Landing(spark, landing(files, {}))
+    rare = read.report("K", "RARE", 1)
+    assert "strategy=broadcast" in rare._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(value for (value,) in rare.collect()) == ["a", "b"]
+    common = read.report("K", "COMMON", 1)
+    assert "strategy=broadcast" not in common._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(int(value) for (value,) in common.collect()) == list(range(40))
+    chosen = read.where(sections=F.col("report_subtype") == "COMMON")
+    assert chosen.report("K", "COMMON", 1).count() == 40
